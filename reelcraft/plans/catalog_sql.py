@@ -5,6 +5,9 @@ the same name returns. The test suite runs them in DuckDB and compares the
 Spark results with them.
 """
 
+# NaN tests go through a text round trip: DuckDB can fold isnan() on a Parquet
+# column to false from the column statistics, which keeps stored NaN rows.
+
 # Year text to int: a decimal number is truncated toward zero, anything else is null.
 _YEAR_INT = (
     "CASE WHEN regexp_full_match(year, '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)') "
@@ -23,7 +26,7 @@ SELECT movie_id, title, original_title, year, rating_score, rating_count,
        collect_count, summary
 FROM ({CAST_MOVIES_SQL}) c
 WHERE title IS NOT NULL AND year IS NOT NULL
-  AND rating_score IS NOT NULL AND NOT isnan(rating_score)
+  AND rating_score IS NOT NULL AND NOT isnan(CAST(CAST(rating_score AS VARCHAR) AS DOUBLE))
 """
 
 CLEAN_MOVIES_SQL = f"""
@@ -31,7 +34,7 @@ SELECT movie_id, title, original_title, year, rating_score, rating_count,
        coalesce(genres, '未知') AS genres, countries, coalesce(directors, '未知') AS directors,
        collect_count, coalesce(summary, '') AS summary
 FROM ({CAST_MOVIES_SQL}) c
-WHERE year IS NOT NULL AND rating_score IS NOT NULL AND NOT isnan(rating_score)
+WHERE year IS NOT NULL AND rating_score IS NOT NULL AND NOT isnan(CAST(CAST(rating_score AS VARCHAR) AS DOUBLE))
 """
 
 # Exact mean of a double column, summed as a wide decimal.
@@ -65,7 +68,7 @@ SELECT movie_id, year, rating_score, rating_count, collect_count FROM ({CAST_MOV
 
 DROP_MISSING_SQL = f"""
 SELECT * FROM ({CAST_MOVIES_SQL}) c
-WHERE year IS NOT NULL AND rating_score IS NOT NULL AND NOT isnan(rating_score)
+WHERE year IS NOT NULL AND rating_score IS NOT NULL AND NOT isnan(CAST(CAST(rating_score AS VARCHAR) AS DOUBLE))
 """
 
 FILL_MISSING_SQL = """
@@ -100,7 +103,7 @@ MISSING_REPORT_SQL = "WITH c AS (" + CAST_MOVIES_SQL + ")\n" + "\nUNION ALL\n".j
 
 NULL_COUNTS_SQL = "\nUNION ALL\n".join(
     f"SELECT '{name}' AS column_name, count(*) FILTER (WHERE {name} IS NULL"
-    + (f" OR isnan({name})" if name == "rating_score" else "")
+    + (f" OR isnan(CAST(CAST({name} AS VARCHAR) AS DOUBLE))" if name == "rating_score" else "")
     + ") AS null_count FROM movie_catalog"
     for name in _MISSING_COLUMNS)
 
@@ -109,9 +112,9 @@ INSPECT_CATALOG_SQL = NULL_COUNTS_SQL
 ROW_AUDIT_SQL = f"""
 SELECT count(*) AS raw_rows,
        count(*) FILTER (WHERE year IS NOT NULL AND rating_score IS NOT NULL
-                        AND NOT isnan(rating_score)) AS clean_rows,
+                        AND NOT isnan(CAST(CAST(rating_score AS VARCHAR) AS DOUBLE))) AS clean_rows,
        count(*) - count(*) FILTER (WHERE year IS NOT NULL AND rating_score IS NOT NULL
-                                   AND NOT isnan(rating_score)) AS dropped_rows
+                                   AND NOT isnan(CAST(CAST(rating_score AS VARCHAR) AS DOUBLE))) AS dropped_rows
 FROM ({CAST_MOVIES_SQL}) c
 """
 
@@ -199,7 +202,7 @@ GENRE_RATING_TOP_SQL = f"""
 SELECT genre, count(*) AS movie_count, {_EXACT_MEAN} AS avg_rating
 FROM (SELECT unnest(string_split(coalesce(genres, '未知'), '/')) AS genre, rating_score
       FROM movie_catalog
-      WHERE rating_score IS NOT NULL AND NOT isnan(rating_score)) t
+      WHERE rating_score IS NOT NULL AND NOT isnan(CAST(CAST(rating_score AS VARCHAR) AS DOUBLE))) t
 GROUP BY genre
 ORDER BY avg_rating DESC, movie_count DESC, genre
 LIMIT 20

@@ -1,10 +1,13 @@
 """Reference SQL (DuckDB dialect) for the timing and load-test queries."""
 
+# NaN tests go through a text round trip: DuckDB can fold isnan() on a Parquet
+# column to false from the column statistics, which keeps stored NaN rows.
+
 SPEEDUP_VS_BASELINE_SQL = """
 WITH m AS (SELECT query, avg(seconds) AS base FROM run_timings
            WHERE lower(engine) = 'pandas' GROUP BY query)
 SELECT t.engine, t.executors, t.query, t.run, t.seconds,
-       CASE WHEN m.base IS NOT NULL AND t.seconds IS NOT NULL AND NOT isnan(t.seconds)
+       CASE WHEN m.base IS NOT NULL AND t.seconds IS NOT NULL AND NOT isnan(CAST(CAST(t.seconds AS VARCHAR) AS DOUBLE))
                  AND t.seconds > 0 THEN m.base / t.seconds END AS speedup_vs_pandas,
        t.notes
 FROM run_timings t LEFT JOIN m ON t.query = m.query
@@ -13,7 +16,7 @@ FROM run_timings t LEFT JOIN m ON t.query = m.query
 SCALING_EFFICIENCY_SQL = """
 WITH g AS (SELECT engine, query, executors, count(*) AS runs, avg(seconds) AS mean_seconds
            FROM run_timings
-           WHERE executors >= 1 AND seconds IS NOT NULL AND NOT isnan(seconds)
+           WHERE executors >= 1 AND seconds IS NOT NULL AND NOT isnan(CAST(CAST(seconds AS VARCHAR) AS DOUBLE))
            GROUP BY engine, query, executors),
      o AS (SELECT engine, query, mean_seconds AS one FROM g WHERE executors = 1),
      s AS (SELECT g.*, CASE WHEN o.one IS NOT NULL AND g.mean_seconds > 0
