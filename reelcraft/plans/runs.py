@@ -7,9 +7,6 @@
 
 from __future__ import annotations
 
-import os
-from urllib.parse import urlparse
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +14,7 @@ from reelcraft.operators import runs as R
 from reelcraft.operators.cleaning import missing_columns
 from reelcraft.session import resolve_path
 from reelcraft.sources.files import CSV_READ_OPTIONS, sink_csv
-from reelcraft.sources.tables import read_table
+from reelcraft.sources.tables import path_exists, read_table
 
 TIMINGS = "run_timings"
 REQUESTS = "request_log"
@@ -30,16 +27,6 @@ COMPARE_SCHEMA = ("engine string, executors int, query string, run int, seconds
 REQUIRED_TIMING_COLUMNS = ("engine", "executors", "query", "run", "seconds")
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    uri = resolve_path(path)
-    if urlparse(uri).scheme == "file":
-        return os.path.exists(urlparse(uri).path)
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(uri)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path)
-
-
 def read_timing_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read and validate a timing CSV (all fields as text, a BOM is ignored).
 
@@ -47,7 +34,7 @@ def read_timing_csv(spark: SparkSession, path: str) -> DataFrame:
     missing columns or a non-numeric ``seconds`` value. An empty file gives
     an empty, correctly typed result.
     """
-    if not _path_exists(spark, path):
+    if not path_exists(spark, path):
         raise FileNotFoundError(path)
     raw = (spark.read.options(**CSV_READ_OPTIONS)
            .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
