@@ -10,7 +10,7 @@ to ``floor(us/15s)``.
 
 _RATES = """
 WITH s AS (SELECT instance, cpu, mode, ts, max(value) AS v
-           FROM node_cpu_seconds WHERE value IS NOT NULL AND NOT isnan(CAST(CAST(value AS VARCHAR) AS DOUBLE)) {where}
+           FROM {source} AS samples WHERE value IS NOT NULL AND NOT isnan(CAST(CAST(value AS VARCHAR) AS DOUBLE)) {where}
            GROUP BY instance, cpu, mode, ts),
      l AS (SELECT *, lag(ts) OVER w AS pts, lag(v) OVER w AS pv FROM s
            WINDOW w AS (PARTITION BY instance, cpu, mode ORDER BY ts)),
@@ -25,15 +25,21 @@ SELECT instance, cpu, mode, to_timestamp(ws / 1000000) AS window_start,
 FROM x GROUP BY instance, cpu, mode, ws HAVING count(*) >= 2
 """
 
-COUNTER_RATE_SQL = _RATES.format(where="")
+COUNTER_RATE_SQL = _RATES.format(source="node_cpu_seconds", where="")
 
-CPU_UTILIZATION_SQL = f"""
+
+def cpu_utilization_sql(source: str = "node_cpu_seconds") -> str:
+    """Busy percentage per instance and window over the samples in ``source``."""
+    return f"""
 SELECT instance, window_start, window_end, count(*) AS idle_series,
        100 - 100 * avg(rate) AS cpu_utilization
-FROM ({_RATES.format(where="AND mode = 'idle'")}) r
+FROM ({_RATES.format(source=source, where="AND mode = 'idle'")}) r
 GROUP BY instance, window_start, window_end
 """
 
+
+CPU_UTILIZATION_SQL = cpu_utilization_sql()
+
 TOP_MEMORY_SQL = """
 WITH w AS (SELECT * FROM container_memory_bytes
            WHERE ts <= TIMESTAMPTZ '2026-09-14 09:00:00+00'

@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 from reelcraft.operators.keyed import kv_latest
 from reelcraft.session import resolve_path
 from reelcraft.sources.tables import is_single_file, parent_path
+from reelcraft.streaming.cpu import start_with_partitions
 
 # State backend for large per-key state: kept on local disk of each executor
 # and snapshotted to the checkpoint, rather than in executor memory.
@@ -33,7 +34,8 @@ def _publish(changes_path: str):
 
 def run_kv_latest_stream(spark: SparkSession, source: str, schema: StructType | str,
                          checkpoint: str, changes_path: str,
-                         files_per_batch: int | None = None) -> None:
+                         files_per_batch: int | None = None,
+                         state_partitions: int | None = None) -> None:
     """Consume every write available in ``source`` and stop (restartable).
 
     Call again with the same ``checkpoint`` and ``changes_path`` after new
@@ -52,7 +54,8 @@ def run_kv_latest_stream(spark: SparkSession, source: str, schema: StructType |
     writes = reader.parquet(resolve_path(source))
     latest = writes.groupBy("key").agg(
         F.max(F.struct("seq", "value", "written_at")).alias("_w"))
-    query = (latest.writeStream.outputMode("update")
+    query = start_with_partitions(spark, state_partitions, lambda: latest.writeStream
+             .outputMode("update")
              .option("checkpointLocation", resolve_path(checkpoint))
              .foreachBatch(_publish(resolve_path(changes_path)))
              .trigger(availableNow=True)
