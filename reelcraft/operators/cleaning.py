@@ -186,3 +186,17 @@ def prepare_movies(df: DataFrame) -> DataFrame:
 def baseline_movies(df: DataFrame) -> DataFrame:
     """Lighter baseline preset: keeps rows without a year or title."""
     return apply_preset(df, BASELINE, {"rating_score": DoubleType()})
+
+
+def column_positions(df: DataFrame) -> DataFrame:
+    """(position, column_name) of ``df``'s columns, from 1, in order."""
+    rows = [(i, name) for i, name in enumerate(df.columns, start=1)]
+    return df.sparkSession.createDataFrame(rows, "position int, column_name string")
+
+
+def missing_by_preset(df: DataFrame, presets: Iterable[Preset] = PRESETS.values()) -> DataFrame:
+    """(preset, missing_column) for every preset whose required columns ``df``
+    lacks, sorted by preset then column. Reads no data."""
+    rows = sorted((p.name, name) for p in presets for name in missing_columns(df.columns,
+                                                                              p.required))
+    return df.sparkSession.createDataFrame(rows, "preset string, missing_column string")

@@ -250,38 +250,6 @@ def write_clean_csv_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scan_csv(spark, target, schema=cleaned_schema(raw))
 
 
-# Renames that turn the canonical listing columns into aliases of each.
-ALIAS_SPELLINGS = {"movie_id": "ID", "title": "Name", "year": "Release_Year",
-                   "rating_score": "RATING", "genres": "types", "directors": "Director",
-                   "summary": "Intro"}
-
-POSITION_SCHEMA = StructType([StructField("position", IntegerType()),
-                              StructField("column_name", StringType())])
-
-
-def normalize_columns_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Column list after normalising a listing table spelled with aliases."""
-    raw = read_movies(spark, tables_dir)
-    aliased = raw.withColumnsRenamed(ALIAS_SPELLINGS).withColumn("score", F.col("RATING"))
-    normalized = normalize_columns(aliased)
-    rows = [(i, name) for i, name in enumerate(normalized.columns, start=1)]
-    return spark.createDataFrame(rows, POSITION_SCHEMA)
-
-
-MISSING_SCHEMA = StructType([StructField("preset", StringType()),
-                             StructField("missing_column", StringType())])
-
-
-def require_columns_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Missing required columns per preset for a listing table lacking two columns."""
-    raw = read_movies(spark, tables_dir)
-    columns = raw.drop("directors").withColumnRenamed("summary", "Summary").columns
-    rows = [(preset.name, name)
-            for preset in (ANALYSIS, BASELINE, CLEANING)
-            for name in missing_columns(columns, preset.required)]
-    return spark.createDataFrame(sorted(rows), MISSING_SCHEMA)
-
-
 def cast_columns_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cast_columns(read_movies(spark, tables_dir)).select(
         "movie_id", "year", "rating_score", "rating_count", "collect_count")

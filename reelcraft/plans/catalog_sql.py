@@ -134,18 +134,6 @@ SELECT * FROM (VALUES
   (11, 'summary', 'string', true)) AS t(position, column_name, data_type, nullable)
 """
 
-NORMALIZE_COLUMNS_SQL = """
-SELECT * FROM (VALUES
-  (1, 'movie_id'), (2, 'title'), (3, 'original_title'), (4, 'year'), (5, 'rating_score'),
-  (6, 'rating_count'), (7, 'genres'), (8, 'countries'), (9, 'directors'),
-  (10, 'collect_count'), (11, 'summary'), (12, 'score')) AS t(position, column_name)
-"""
-
-REQUIRE_COLUMNS_SQL = """
-SELECT * FROM (VALUES ('analysis', 'directors'), ('cleaning', 'directors'),
-                      ('cleaning', 'summary')) AS t(preset, missing_column)
-"""
-
 EXPLODE_MULTIVALUE_SQL = f"""
 SELECT movie_id, title, CAST(generate_subscripts(string_split(genres, '/'), 1) AS INTEGER)
          AS position,

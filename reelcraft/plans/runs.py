@@ -36,9 +36,12 @@ def read_timing_csv(spark: SparkSession, path: str) -> DataFrame:
     """
     if not path_exists(spark, path):
         raise FileNotFoundError(path)
+    # Fields stay text until validated; an empty field is null while a quoted
+    # empty string stays empty (nothing else is taken for null).
     raw = (spark.read.options(**CSV_READ_OPTIONS)
            .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
-           .option("inferSchema", "false").csv(resolve_path(path)))
+           .option("nullValue", "\u0000").option("inferSchema", "false")
+           .csv(resolve_path(path)))
     if not raw.columns:
         return spark.createDataFrame([], COMPARE_SCHEMA).drop("speedup_vs_pandas")
     missing = missing_columns(raw.columns, REQUIRED_TIMING_COLUMNS)
