@@ -9,7 +9,7 @@ The jobs mirror the catalog team's command-line tools:
 * :func:`run_inspection` - columns, a preview and null counts of raw input.
 * :func:`run_analysis` - prepare once, cache the pruned rows, run the five
   analytical queries and time each on the full result.
-* :func:`run_word_count` - word frequencies over a text column.
+* word counts - :func:`reelcraft.operators.catalog.word_count` over a text column.
 
 The ``*_query`` functions take ``(spark, tables_dir)``, read the stored
 ``movie_catalog`` table from ``tables_dir`` and return a DataFrame.
