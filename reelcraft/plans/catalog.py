@@ -77,7 +77,8 @@ class CleaningReport:
         out += [repr(row) for row in self.preview]
         out.append(f"RAW_ROW_COUNT={self.raw_rows}")
         out.append("=== MISSING VALUE REPORT ===")
-        out += [f"{name}: missing={count}, ratio={ratio:.6f}" for name, count, ratio in self.missing]
+        out += [f"{name}: missing={count}, ratio={ratio:.6f}"
+                for name, count, ratio in self.missing]
         out.append(f"CLEAN_ROW_COUNT={self.clean_rows}")
         out.append(f"DROPPED_ROW_COUNT={self.dropped_rows}")
         out.append("=== NUMERIC SUMMARY mean/std/min/max ===")
@@ -251,89 +252,111 @@ def write_clean_csv_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cast_columns_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listing ids with year, rating and counts cast to their analysis types."""
     return cast_columns(read_movies(spark, tables_dir)).select(
         "movie_id", "year", "rating_score", "rating_count", "collect_count")
 
 
 def drop_missing_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cast listings without a year or a usable (non-null, non-NaN) rating removed."""
     return drop_missing(cast_columns(read_movies(spark, tables_dir)), CLEANING.drop_subset)
 
 
 def fill_missing_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored listings with null genres and directors set to the unknown marker
+    and null summaries to empty text."""
     return fill_missing(read_movies(spark, tables_dir), CLEANING.fills)
 
 
 def prepare_catalog_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listings under the analysis preset, the input of the analytical queries."""
     return prepare_movies(read_movies(spark, tables_dir))
 
 
 def describe_schema_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Position, name, SQL type and nullability of each listing column after renames and casts."""
     return describe_schema(cast_columns(normalize_columns(read_movies(spark, tables_dir))))
 
 
 def preview_rows_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first five cast listings in a repeatable order (all columns ascending, nulls first)."""
     return preview_rows(cast_columns(read_movies(spark, tables_dir)), 5)
 
 
 def missing_report_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per column, how many cast listings are null or blank (spaces only), and the share."""
     return missing_report(cast_columns(normalize_columns(read_movies(spark, tables_dir))))
 
 
 def null_counts_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per column, stored nulls (and NaN ratings) in the raw listings."""
     return null_counts(read_movies(spark, tables_dir))
 
 
 def row_audit_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw, kept and dropped listing counts under the cleaning drop rule."""
     return row_audit(cast_columns(read_movies(spark, tables_dir)), CLEANING.drop_subset)
 
 
 def numeric_summary_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean, sample stddev, min and max of the numeric columns of cleaned listings."""
     return numeric_summary(clean_movies(read_movies(spark, tables_dir)))
 
 
 def inspect_catalog_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The inspection job: null counts per column of the raw listings."""
     return run_inspection(read_movies(spark, tables_dir))
 
 
 def explode_multivalue_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per genre token of each prepared listing, with its 1-based position."""
     prepared = prepare_movies(read_movies(spark, tables_dir))
     return q.explode_multivalue(prepared, "genres", "genre", "/",
                                 keep=["movie_id", "title"], position="position")
 
 
 def genre_rating_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listings and mean rating per genre token, best rated first."""
     return q.genre_rating(prepare_movies(read_movies(spark, tables_dir)))
 
 
 def year_trend_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listings and mean rating per release year."""
     return q.year_trend(prepare_movies(read_movies(spark, tables_dir)))
 
 
 def director_top_n_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 directors with the most listings, with their mean rating."""
     return q.director_top_n(prepare_movies(read_movies(spark, tables_dir)), 20)
 
 
 def yearly_top_three_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The three best-rated listings of each release year."""
     return q.yearly_top_three(prepare_movies(read_movies(spark, tables_dir)), 3)
 
 
 def movie_vs_genre_average_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each listing's rating beside the mean of each of its genres, and the difference."""
     return q.movie_vs_genre_average(prepare_movies(read_movies(spark, tables_dir)))
 
 
 def genre_rating_top_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Top 20 genres by mean rating under the lighter baseline preset."""
     return q.genre_rating_top(baseline_movies(read_movies(spark, tables_dir)), 20)
 
 
 def summary_word_count_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often each lower-cased word occurs across all listing summaries."""
     return q.word_count(read_movies(spark, tables_dir), "summary")
 
 
 def country_rating_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listings and mean rating per production-country token."""
     return q.country_rating(prepare_movies(read_movies(spark, tables_dir)))
 
 
 def genre_year_trend_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listings and mean rating per genre token and release year."""
     return q.genre_year_trend(prepare_movies(read_movies(spark, tables_dir)))
 
 
@@ -355,12 +378,15 @@ def analyze_catalog_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_genre_rating_quantiles_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median and 90th-percentile rating per genre token."""
     return q.genre_rating_quantiles(prepare_movies(read_movies(spark, tables_dir)))
 
 
 def approx_distinct_directors_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate number of distinct directors per release year."""
     return q.distinct_directors_per_year(prepare_movies(read_movies(spark, tables_dir)))
 
 
 def approx_top_words_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 100 most frequent summary words with their counts."""
     return q.top_words(read_movies(spark, tables_dir), "summary", 100)

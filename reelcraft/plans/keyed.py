@@ -36,16 +36,19 @@ def upsert_state(spark: SparkSession, path: str, batch: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------- queries
 
 def kv_latest_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current value of every key in the write log."""
     return K.kv_latest(read_table(spark, tables_dir, WRITES))
 
 
 def kv_lookup_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each read answered from the current state (value or a miss)."""
     state = K.kv_latest(read_table(spark, tables_dir, WRITES))
     reads = read_table(spark, tables_dir, READS).select("read_id", "key")
     return K.kv_lookup(reads, state).select("read_id", "key", "value", "found")
 
 
 def kv_get_replay_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each read answered with the value visible at its own time."""
     return K.kv_get_replay(read_table(spark, tables_dir, READS),
                            read_table(spark, tables_dir, WRITES))
 

@@ -79,26 +79,32 @@ def training_scaling_summary(lines: DataFrame, output: str | None = None) -> Dat
 # --------------------------------------------------------------------------- queries
 
 def scan_log_lines_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every stored log file as (file, line_no, line)."""
     return log_lines(spark, tables_dir)
 
 
 def log_results_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each training log's result fields from its first result line."""
     return L.log_results(log_lines(spark, tables_dir))
 
 
 def epoch_loss_history_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-epoch worker loss records from the training logs."""
     return L.epoch_loss_history(log_lines(spark, tables_dir))
 
 
 def log_key_values_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The last value of each listed KEY=value setting per log file."""
     return L.log_key_values(log_lines(spark, tables_dir))
 
 
 def log_sections_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The run-statistics section of each cleaning driver log."""
     return L.log_sections(log_texts(spark, tables_dir), STATS_START, STATS_END)
 
 
 def timings_from_driver_logs_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every query timing line printed by the analysis jobs."""
     return L.timings_from_lines(log_lines(spark, tables_dir))
 
 
@@ -110,4 +116,5 @@ def training_scaling_summary_query(spark: SparkSession, tables_dir: str) -> Data
 
 
 def restart_evidence_report_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per store-restart transcript: set/get results, pods, times and the restart section."""
     return restart_evidence(read_table(spark, tables_dir, LOG_FILES).select("path", "content"))

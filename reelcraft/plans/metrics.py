@@ -16,13 +16,16 @@ MEMORY_LOOKBACK_SECONDS = 300
 
 
 def counter_rate_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-second increase of every CPU counter series over sliding five-minute windows."""
     return M.counter_rate(read_table(spark, tables_dir, CPU))
 
 
 def cpu_utilization_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Busy percentage per node and sliding five-minute window."""
     return M.cpu_utilization(read_table(spark, tables_dir, CPU))
 
 
 def top_memory_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 15 pods using the most working-set memory at the panel's instant."""
     return M.top_memory(read_table(spark, tables_dir, MEMORY), MEMORY_AT, 15,
                         MEMORY_LOOKBACK_SECONDS)

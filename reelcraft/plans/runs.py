@@ -72,20 +72,25 @@ def run_performance_compare(spark: SparkSession, input_path: str,
 # --------------------------------------------------------------------------- queries
 
 def speedup_vs_baseline_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each timed run with its speedup over the baseline engine on the same query."""
     return R.speedup_vs_baseline(read_table(spark, tables_dir, TIMINGS))
 
 
 def scaling_efficiency_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Speedup and parallel efficiency per engine, query and executor count."""
     return R.scaling_efficiency(read_table(spark, tables_dir, TIMINGS))
 
 
 def request_summary_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load-test outcome per target URL."""
     return R.request_summary(read_table(spark, tables_dir, REQUESTS), "url")
 
 
 def load_test_summary_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load-test outcome per load-test run."""
     return R.request_summary(read_table(spark, tables_dir, REQUESTS), "load_run")
 
 
 def approx_latency_percentiles_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median, 95th and 99th percentile latency per URL."""
     return R.latency_percentiles(read_table(spark, tables_dir, REQUESTS), "url")

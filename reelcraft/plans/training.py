@@ -78,10 +78,12 @@ def run_training(spark: SparkSession, prepared: DataFrame, workers: int = WORKER
 # --------------------------------------------------------------------------- queries
 
 def prepare_features_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Usable images, de-duplicated and scaled, in the train and test sizes of the job."""
     return T.prepare_features(read_table(spark, tables_dir, IMAGES))
 
 
 def epoch_shards_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per epoch, the seeded shard, slot and batch of every training image."""
     train, _ = split(T.prepare_features(read_table(spark, tables_dir, IMAGES)))
     return T.epoch_shards(train, WORKERS, (1, 2), T.SEED, BATCH_SIZE)
 
@@ -93,16 +95,19 @@ def _fit(spark: SparkSession, tables_dir: str):
 
 
 def train_classifier_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loss after each optimizer iteration of the classifier fitted on the training images."""
     fitted, _ = _fit(spark, tables_dir)
     return T.loss_history_frame(spark, fitted.loss_history)
 
 
 def predict_classes_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Class probabilities and predicted class of each test image."""
     fitted, test = _fit(spark, tables_dir)
     return T.predict_classes(fitted.model, test)
 
 
 def classification_metrics_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Examples, correct predictions, accuracy and mean cross-entropy on the test images."""
     fitted, test = _fit(spark, tables_dir)
     return T.classification_metrics(T.predict_classes(fitted.model, test))
 
@@ -112,6 +117,7 @@ RESULT_SCHEMA = ("mode string, workers int, epochs int, train_samples bigint, "
 
 
 def train_digit_classifier_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Result line of the data-parallel training job."""
     prepared = prepared_sets(spark, tables_dir)
     result, _ = run_training(spark, prepared)
     return spark.createDataFrame([result], RESULT_SCHEMA)
