@@ -100,3 +100,14 @@ def kv_merge(state: DataFrame, batch: DataFrame) -> DataFrame:
     b = incoming.select("key", F.struct("seq", "value", "written_at").alias("_n"))
     merged = s.join(b, "key", "full").select("key", F.greatest("_s", "_n").alias("_w"))
     return merged.select("key", "_w.value", "_w.seq", "_w.written_at")
+
+
+def kv_hot_keys(writes: DataFrame, k: int = 20, key: str = "key") -> DataFrame:
+    """The ``k`` keys with the most writes: writes (distinct ``seq``), writing
+    clients, first and last write time; ties by key. Sizes skew handling."""
+    per_key = (writes.groupBy(F.col(key).alias("key"))
+               .agg(F.count_distinct("seq").alias("writes"),
+                    F.count_distinct("client").alias("clients"),
+                    F.min("written_at").alias("first_write"),
+                    F.max("written_at").alias("last_write")))
+    return per_key.orderBy(F.col("writes").desc(), F.col("key")).limit(k)

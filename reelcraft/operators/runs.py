@@ -127,3 +127,21 @@ def latency_percentiles(requests: DataFrame, by: str = "url",
     return (distinct.groupBy(by)
             .agg(F.count(F.lit(1)).alias("requests"), q.alias("_q"))
             .select(by, "requests", *[F.col("_q")[i].alias(n) for i, n in enumerate(names)]))
+
+
+def request_error_breakdown(requests: DataFrame, id_col: str = "request_id") -> DataFrame:
+    """Failed requests per load-test run, url and status (``transport`` when the
+    request got no status): count, first and last completion and the detail of
+    the earliest failure (ties by smallest id). Copies count once."""
+    distinct = requests.dropDuplicates([id_col])
+    end_us = F.unix_micros(F.col("started_at")) + F.col("latency_us")
+    failed = distinct.filter(~F.coalesce(F.col("status") == 200, F.lit(False)))
+    status = F.coalesce(F.col("status").cast("string"), F.lit("transport"))
+    return (failed.groupBy("load_run", "url", status.alias("status"))
+            .agg(F.count(F.lit(1)).alias("failures"),
+                 F.timestamp_micros(F.min(end_us)).alias("first_completion"),
+                 F.timestamp_micros(F.max(end_us)).alias("last_completion"),
+                 F.min(F.struct(end_us.alias("c"), F.col(id_col).alias("i"),
+                                F.col("detail").alias("d"))).alias("_first"))
+            .select("load_run", "url", "status", "failures", "first_completion",
+                    "last_completion", F.col("_first.d").alias("first_detail")))

@@ -71,3 +71,8 @@ def kv_latest_stream_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = fresh_work_dir(spark, "kv_stream")
     run_kv_latest_stream(spark, source, schema, f"{work}/checkpoint", f"{work}/changes")
     return published_state(spark, f"{work}/changes")
+
+
+def kv_hot_keys_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 most-written keys of the store with their writers and time span."""
+    return K.kv_hot_keys(read_table(spark, tables_dir, WRITES), 20)

@@ -21,3 +21,11 @@ GROUP BY r.read_id, r.key
 KV_UPSERT_STATE_SQL = KV_LATEST_SQL
 
 KV_LATEST_STREAM_SQL = KV_LATEST_SQL
+
+KV_HOT_KEYS_SQL = """
+SELECT key, count(DISTINCT seq) AS writes, count(DISTINCT client) AS clients,
+       min(written_at) AS first_write, max(written_at) AS last_write
+FROM kv_writes GROUP BY key
+ORDER BY writes DESC, key
+LIMIT 20
+"""

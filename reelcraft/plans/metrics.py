@@ -29,3 +29,8 @@ def top_memory_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 15 pods using the most working-set memory at the panel's instant."""
     return M.top_memory(read_table(spark, tables_dir, MEMORY), MEMORY_AT, 15,
                         MEMORY_LOOKBACK_SECONDS)
+
+
+def counter_reset_events_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every CPU counter reset, with the values before and after."""
+    return M.counter_resets(read_table(spark, tables_dir, CPU))

@@ -53,3 +53,14 @@ SELECT CAST(row_number() OVER (ORDER BY memory_bytes DESC, namespace, pod) AS IN
        namespace, pod, memory_bytes
 FROM p ORDER BY memory_bytes DESC, namespace, pod LIMIT 15
 """
+
+COUNTER_RESET_EVENTS_SQL = """
+WITH s AS (SELECT instance, cpu, mode, ts, max(value) AS v
+           FROM node_cpu_seconds
+           WHERE value IS NOT NULL AND NOT isnan(CAST(CAST(value AS VARCHAR) AS DOUBLE))
+           GROUP BY instance, cpu, mode, ts),
+     l AS (SELECT *, lag(ts) OVER w AS previous_ts, lag(v) OVER w AS value_before FROM s
+           WINDOW w AS (PARTITION BY instance, cpu, mode ORDER BY ts))
+SELECT instance, cpu, mode, ts, previous_ts, value_before, v AS value_after
+FROM l WHERE v < value_before
+"""

@@ -94,3 +94,8 @@ def load_test_summary_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_latency_percentiles_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate median, 95th and 99th percentile latency per URL."""
     return R.latency_percentiles(read_table(spark, tables_dir, REQUESTS), "url")
+
+
+def request_error_breakdown_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Failed requests per load-test run, url and status, with the first error."""
+    return R.request_error_breakdown(read_table(spark, tables_dir, REQUESTS))
