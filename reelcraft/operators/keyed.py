@@ -40,53 +40,77 @@ def kv_lookup(probes: DataFrame, state: DataFrame, key: str = "key") -> DataFram
             .drop("_k", "_seq"))
 
 
-def kv_get_replay(reads: DataFrame, writes: DataFrame, bucket_seconds: int = 3600,
-                  key: str = "key") -> DataFrame:
+# Nested time buckets for the point-in-time replay, in seconds (hours, then
+# seconds within the hour); each divides the one before it.
+REPLAY_LEVELS = (3_600, 1)
+
+
+def kv_get_replay(reads: DataFrame, writes: DataFrame,
+                  levels: tuple[int, ...] = REPLAY_LEVELS, key: str = "key") -> DataFrame:
     """For every read, the write it would have seen: the largest ``seq`` among
     writes of its key with ``written_at <= read_at`` (an as-of join).
 
-    Time is cut into buckets so that no key is ever handled whole in one task:
-
-    1. within a (key, bucket), reads and writes are merged in time order
-       (writes first on equal times) and a running max picks the best write
-       seen so far;
-    2. for earlier buckets, the per-(key, bucket) best write is pre-aggregated
-       and a running max over the key's buckets (one row per active bucket)
-       gives the best write before the read's bucket;
-    3. the larger of the two (by ``seq``) is the visible write.
+    A hierarchical prefix scan over nested time buckets (by default hours,
+    then seconds within the hour), so that no task ever orders a key's whole
+    history or even a busy hour of it:
+
+    * for every level, the best write per (key, bucket) is pre-aggregated and
+      a running max over the buckets of the same parent bucket (at most the
+      fan-out, e.g. 3,600 seconds of an hour) gives, for each bucket holding
+      reads, the best write in the earlier sibling buckets;
+    * the best write before a read's finest bucket is the largest of those
+      prefixes over all levels (the coarsest level runs over the key's active
+      hours, one pre-aggregated row each);
+    * inside the finest bucket, reads and writes are merged in time order
+      (writes first on equal times) and a running max finishes the job.
     """
-    bucket_us = bucket_seconds * 1_000_000
-    w = (writes.select(F.col(key).alias("key"), "seq", "value", "written_at",
-                       F.floor(F.unix_micros("written_at") / bucket_us).alias("_b")))
-    r = (reads.select("read_id", F.col(key).alias("key"), "read_at",
-                      F.floor(F.unix_micros("read_at") / bucket_us).alias("_b")))
-    cand = F.struct(F.col("seq"), F.col("value"), F.col("written_at"))
+    widths = [int(sec) * 1_000_000 for sec in levels]
+    if any(a % b for a, b in zip(widths, widths[1:])):
+        raise ValueError(f"each replay level must divide the previous one: {levels}")
+    names = [f"_b{i}" for i in range(len(widths))]
 
-    # 1. inside the bucket
-    events = (w.select("key", "_b", F.col("written_at").alias("_t"), F.lit(0).alias("_kind"),
+    def buckets(us: Column) -> list[Column]:
+        return [F.floor(us / width).alias(name) for width, name in zip(widths, names)]
+
+    cand = F.struct(F.col("seq"), F.col("value"), F.col("written_at"))
+    w = writes.select(F.col(key).alias("key"), "seq", "value", "written_at",
+                      *buckets(F.unix_micros("written_at")))
+    r = reads.select("read_id", F.col(key).alias("key"), "read_at",
+                     *buckets(F.unix_micros("read_at")))
+    finest = names[-1]
+    targets = r.select("key", *names).distinct()
+
+    # Best write in earlier sibling buckets, per level, for buckets that hold reads.
+    before = targets
+    for i, name in enumerate(names):
+        parent = ["key", *names[:i]]
+        best = w.groupBy(*parent, name).agg(F.max(cand).alias("_best"))
+        wanted = targets.select(*parent, name).distinct()
+        siblings = Window.partitionBy(*parent).orderBy(name) \
+            .rowsBetween(Window.unboundedPreceding, -1)
+        prefix = (best.join(wanted, [*parent, name], "full")
+                  .withColumn(f"_p{i}", F.max("_best").over(siblings))
+                  .drop("_best"))
+        before = before.join(prefix, [*parent, name], "left")
+    prefixes = [F.col(f"_p{i}") for i in range(len(names))]
+    before = before.select("key", finest, (F.greatest(*prefixes) if len(prefixes) > 1
+                                           else prefixes[0]).alias("_before"))
+
+    # Inside the finest bucket: reads and writes merged in time order.
+    read_struct = w.select(cand).schema[0].dataType
+    events = (w.select("key", finest, F.col("written_at").alias("_t"), F.lit(0).alias("_kind"),
                        F.lit(None).cast("bigint").alias("read_id"), cand.alias("_c"))
-              .unionByName(r.select("key", "_b", F.col("read_at").alias("_t"),
+              .unionByName(r.select("key", finest, F.col("read_at").alias("_t"),
                                     F.lit(1).alias("_kind"), "read_id",
-                                    F.lit(None).cast(w.select(cand).schema[0].dataType)
-                                    .alias("_c"))))
-    running = Window.partitionBy("key", "_b").orderBy("_t", "_kind", "read_id") \
+                                    F.lit(None).cast(read_struct).alias("_c"))))
+    running = Window.partitionBy("key", finest).orderBy("_t", "_kind", "read_id") \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     inside = (events.withColumn("_in", F.max("_c").over(running))
               .filter(F.col("_kind") == 1)
-              .select("read_id", "key", "_b", "_in"))
-
-    # 2. before the bucket: best write per (key, bucket), then a running max
-    per_bucket = w.groupBy("key", "_b").agg(F.max(cand).alias("_best"))
-    read_buckets = r.select("key", "_b").distinct()
-    buckets = (per_bucket.join(read_buckets, ["key", "_b"], "full"))
-    earlier = Window.partitionBy("key").orderBy("_b") \
-        .rowsBetween(Window.unboundedPreceding, -1)
-    prior = buckets.withColumn("_before", F.max("_best").over(earlier)).select("key", "_b",
-                                                                               "_before")
-
-    # 3. combine
+              .select("read_id", "key", finest, "_in"))
+
     visible = F.greatest(F.col("_in"), F.col("_before"))
-    return (inside.join(prior, ["key", "_b"], "left")
+    return (inside.join(before, ["key", finest], "left")
             .select("read_id", "key", visible.alias("_v"))
             .select("read_id", "key", F.col("_v.value").alias("value"),
                     F.col("_v.seq").alias("seq"), F.col("_v").isNotNull().alias("found")))
