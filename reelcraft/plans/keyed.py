@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelcraft.operators import keyed as K
+from reelcraft.operators.metrics import utc_instant
 from reelcraft.session import fresh_work_dir
 from reelcraft.sources.tables import read_table, table_path
 from reelcraft.streaming.kv import published_state, run_kv_latest_stream
@@ -56,7 +57,7 @@ def kv_get_replay_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 def kv_upsert_state_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Initial state from writes before the cut-off, then the rest merged twice."""
     writes = read_table(spark, tables_dir, WRITES)
-    cutoff = F.to_timestamp(F.lit(UPSERT_CUTOFF))
+    cutoff = utc_instant(UPSERT_CUTOFF)
     path = fresh_work_dir(spark, "kv_state")
     write_state(K.kv_latest(writes.filter(F.col("written_at") < cutoff)), path)
     batch = writes.filter(F.col("written_at") >= cutoff)
