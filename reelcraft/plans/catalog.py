@@ -23,14 +23,12 @@ from dataclasses import dataclass, field
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from reelcraft.operators import catalog as q
-from reelcraft.operators.cleaning import (ANALYSIS, BASELINE, CLEANING, DEFAULT_TYPES,
-                                          baseline_movies, cast_columns, clean_movies,
-                                          drop_missing, fill_missing, keep_condition,
-                                          missing_columns, normalize_columns, prepare_movies,
-                                          require_columns)
+from reelcraft.operators.cleaning import (CLEANING, DEFAULT_TYPES, baseline_movies,
+                                          cast_columns, clean_movies, drop_missing, fill_missing,
+                                          normalize_columns, prepare_movies, require_columns)
 from reelcraft.operators.profiling import (NUMERIC_COLUMNS, describe_schema, is_missing,
                                            missing_report, null_counts, numeric_summary,
                                            preview_rows, row_audit)
