@@ -1,7 +1,9 @@
-"""Reference SQL (DuckDB dialect) for the key-value queries."""
+"""Reference SQL (DuckDB dialect) for the key-value queries. Timestamps come
+out as UTC wall-clock values without a zone, as Spark returns them."""
 
 KV_LATEST_SQL = """
-SELECT key, arg_max(value, seq) AS value, max(seq) AS seq, arg_max(written_at, seq) AS written_at
+SELECT key, arg_max(value, seq) AS value, max(seq) AS seq,
+       arg_max(written_at, seq) AT TIME ZONE 'UTC' AS written_at
 FROM kv_writes GROUP BY key
 """
 
@@ -24,7 +26,8 @@ KV_LATEST_STREAM_SQL = KV_LATEST_SQL
 
 KV_HOT_KEYS_SQL = """
 SELECT key, count(DISTINCT seq) AS writes, count(DISTINCT client) AS clients,
-       min(written_at) AS first_write, max(written_at) AS last_write
+       min(written_at) AT TIME ZONE 'UTC' AS first_write,
+       max(written_at) AT TIME ZONE 'UTC' AS last_write
 FROM kv_writes GROUP BY key
 ORDER BY writes DESC, key
 LIMIT 20

@@ -1,4 +1,5 @@
-"""Reference SQL (DuckDB dialect) for the metric queries.
+"""Reference SQL (DuckDB dialect) for the metric queries. Timestamps come out
+as UTC wall-clock values without a zone, as Spark returns them.
 
 Windows are listed per sample: a sample at microsecond ``us`` lies in the 20
 five-minute windows starting at multiples of 15 s from ``floor(us/15s) - 19``
@@ -19,8 +20,8 @@ WITH s AS (SELECT instance, cpu, mode, ts, max(value) AS v
      x AS (SELECT st.*, ws FROM st,
            unnest(range((us // 15000000 - 19) * 15000000, (us // 15000000) * 15000000 + 1,
                         15000000)) AS t(ws))
-SELECT instance, cpu, mode, to_timestamp(ws / 1000000) AS window_start,
-       to_timestamp((ws + 300000000) / 1000000) AS window_end,
+SELECT instance, cpu, mode, make_timestamp(ws) AS window_start,
+       make_timestamp(ws + 300000000) AS window_end,
        sum(step) FILTER (WHERE pus >= ws) / ((max(us) - min(us)) / 1000000.0) AS rate
 FROM x GROUP BY instance, cpu, mode, ws HAVING count(*) >= 2
 """
@@ -61,6 +62,7 @@ WITH s AS (SELECT instance, cpu, mode, ts, max(value) AS v
            GROUP BY instance, cpu, mode, ts),
      l AS (SELECT *, lag(ts) OVER w AS previous_ts, lag(v) OVER w AS value_before FROM s
            WINDOW w AS (PARTITION BY instance, cpu, mode ORDER BY ts))
-SELECT instance, cpu, mode, ts, previous_ts, value_before, v AS value_after
+SELECT instance, cpu, mode, ts AT TIME ZONE 'UTC' AS ts,
+       previous_ts AT TIME ZONE 'UTC' AS previous_ts, value_before, v AS value_after
 FROM l WHERE v < value_before
 """

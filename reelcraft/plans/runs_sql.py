@@ -63,8 +63,8 @@ WITH d AS (SELECT DISTINCT ON (request_id) * FROM request_log),
                   request_id, detail, epoch_us(started_at) + latency_us AS c_us
            FROM d WHERE NOT coalesce(status = 200, false))
 SELECT load_run, url, status, count(*) AS failures,
-       make_timestamptz(min(c_us)) AS first_completion,
-       make_timestamptz(max(c_us)) AS last_completion,
+       make_timestamp(min(c_us)) AS first_completion,
+       make_timestamp(max(c_us)) AS last_completion,
        arg_min(detail, struct_pack(c := c_us, i := request_id)) AS first_detail
 FROM f GROUP BY load_run, url, status
 """
