@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 from reelcraft.operators.keyed import kv_latest
 from reelcraft.session import resolve_path
 from reelcraft.sources.tables import is_single_file, parent_path
-from reelcraft.streaming.cpu import start_with_partitions
+from reelcraft.streaming.cpu import finish, start_with_partitions
 
 # State backend for large per-key state: kept on local disk of each executor
 # and snapshotted to the checkpoint, rather than in executor memory.
@@ -35,11 +35,14 @@ def _publish(changes_path: str):
 def run_kv_latest_stream(spark: SparkSession, source: str, schema: StructType | str,
                          checkpoint: str, changes_path: str,
                          files_per_batch: int | None = None,
-                         state_partitions: int | None = None) -> None:
-    """Consume every write available in ``source`` and stop (restartable).
+                         state_partitions: int | None = None,
+                         trigger: dict | None = None):
+    """Consume the writes in ``source`` into per-key state (restartable).
 
-    Call again with the same ``checkpoint`` and ``changes_path`` after new
+    By default every write available now is consumed and the call returns;
+    call again with the same ``checkpoint`` and ``changes_path`` after new
     files arrive: only the new files are read and the state carries over.
+    With a processing-time trigger the running query is returned.
     """
     if not spark.conf.get("spark.sql.streaming.stateStore.providerClass", None):
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
@@ -52,15 +55,16 @@ def run_kv_latest_stream(spark: SparkSession, source: str, schema: StructType |
         reader = reader.option("pathGlobFilter", name)
         source = parent_path(source)
     writes = reader.parquet(resolve_path(source))
+    trigger = trigger or {"availableNow": True}
     latest = writes.groupBy("key").agg(
         F.max(F.struct("seq", "value", "written_at")).alias("_w"))
     query = start_with_partitions(spark, state_partitions, lambda: latest.writeStream
              .outputMode("update")
              .option("checkpointLocation", resolve_path(checkpoint))
              .foreachBatch(_publish(resolve_path(changes_path)))
-             .trigger(availableNow=True)
+             .trigger(**trigger)
              .start())
-    query.awaitTermination()
+    return finish(query, trigger)
 
 
 def published_state(spark: SparkSession, changes_path: str) -> DataFrame:
