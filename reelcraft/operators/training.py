@@ -83,8 +83,9 @@ def epoch_shards(train: DataFrame, shards: int = 2, epochs: Sequence[int] = (1,
                .withColumn("_total", F.sum("_n").over(whole))
                .select("epoch", "_bucket", "_offset", "_total"))
     within = Window.partitionBy("epoch", "_bucket").orderBy("_h", "image_id")
+    # At most len(epochs) * 16**prefix_chars rows whatever N is: safe to broadcast.
     placed = (keyed.withColumn("_rn", F.row_number().over(within))
-              .join(offsets, ["epoch", "_bucket"])
+              .join(F.broadcast(offsets), ["epoch", "_bucket"])
               .select("epoch", "image_id", "_total",
                       (F.col("_offset") + F.col("_rn") - 1).alias("p")))
     length = F.ceil(F.col("_total") / shards) * shards
