@@ -48,9 +48,12 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: list[str] | None = None) -> int:
+def main(argv: list[str] | None = None, spark=None) -> int:
+    """Run one command. A session passed in is used and left running;
+    otherwise one is built for the command and stopped at the end."""
     args = _parser().parse_args(argv)
-    spark = build_session(f"reelcraft-{args.command}")
+    own = spark is None
+    spark = spark or build_session(f"reelcraft-{args.command}")
     try:
         if args.command == "clean":
             raw = load_movies(spark, args.input, args.input_format)
@@ -65,7 +68,8 @@ def main(argv: list[str] | None = None) -> int:
             df = load_movies(spark, args.input, args.format)
             word_count(df, args.column).show(args.show, truncate=False)
     finally:
-        spark.stop()
+        if own:
+            spark.stop()
     return 0
 
 
