@@ -145,3 +145,25 @@ def request_error_breakdown(requests: DataFrame, id_col: str = "request_id") ->
                                 F.col("detail").alias("d"))).alias("_first"))
             .select("load_run", "url", "status", "failures", "first_completion",
                     "last_completion", F.col("_first.d").alias("first_detail")))
+
+
+# Upper bounds (exclusive, in milliseconds) of the latency bands of the histogram.
+LATENCY_BANDS_MS = (10, 50, 100, 250, 500, 1000, 2500, 5000)
+
+
+def latency_histogram(requests: DataFrame, bands_ms: Sequence[int] = LATENCY_BANDS_MS,
+                      id_col: str = "request_id") -> DataFrame:
+    """Requests per load-test run, url and latency band, successes and failures
+    apart. A band holds latencies from the previous bound (inclusive) to
+    ``upper_ms`` (exclusive); the last band, with a null ``upper_ms``,
+    everything slower. Copies count once; empty bands are absent."""
+    distinct = requests.dropDuplicates([id_col])
+    ms = F.col("latency_us") / 1000.0
+    upper = F.lit(None).cast("int")
+    for bound in reversed(bands_ms):
+        upper = F.when(ms < bound, F.lit(bound)).otherwise(upper)
+    ok = F.coalesce(F.col("status") == 200, F.lit(False))
+    return (distinct.groupBy("load_run", "url", upper.alias("upper_ms"))
+            .agg(F.count(F.lit(1)).alias("requests"), F.count_if(ok).alias("successes"),
+                 F.count_if(~ok).alias("failures"))
+            .orderBy("load_run", "url", F.col("upper_ms").asc_nulls_last()))

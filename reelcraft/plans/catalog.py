@@ -388,3 +388,8 @@ def approx_distinct_directors_query(spark: SparkSession, tables_dir: str) -> Dat
 def approx_top_words_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 100 most frequent summary words with their counts."""
     return q.top_words(read_movies(spark, tables_dir), "summary", 100)
+
+
+def director_genre_profile_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Genre mix and mean rating of every director with at least five listings."""
+    return q.director_genre_profile(prepare_movies(read_movies(spark, tables_dir)), 5)

@@ -228,3 +228,16 @@ FROM (SELECT unnest(regexp_extract_all(lower(summary), '{_WORD}')) AS word
 GROUP BY word
 ORDER BY count DESC, word
 """
+
+DIRECTOR_GENRE_PROFILE_SQL = f"""
+WITH d AS (SELECT unnest(string_split(directors, '/')) AS director, genres, rating_score
+           FROM ({PREPARED_MOVIES_SQL}) p),
+     pairs AS (SELECT director, unnest(string_split(genres, '/')) AS genre, rating_score FROM d),
+     totals AS (SELECT director, count(*) AS director_listings FROM d GROUP BY director
+                HAVING count(*) >= 5),
+     g AS (SELECT director, genre, count(*) AS movie_count, {_EXACT_MEAN} AS avg_rating
+           FROM pairs GROUP BY director, genre)
+SELECT g.director, t.director_listings, g.genre, g.movie_count, g.avg_rating
+FROM g JOIN totals t ON g.director = t.director
+ORDER BY t.director_listings DESC, g.director, g.movie_count DESC, g.genre
+"""

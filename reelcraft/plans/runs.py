@@ -99,3 +99,8 @@ def approx_latency_percentiles_query(spark: SparkSession, tables_dir: str) -> Da
 def request_error_breakdown_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Failed requests per load-test run, url and status, with the first error."""
     return R.request_error_breakdown(read_table(spark, tables_dir, REQUESTS))
+
+
+def request_latency_histogram_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests per load-test run, url and latency band."""
+    return R.latency_histogram(read_table(spark, tables_dir, REQUESTS))

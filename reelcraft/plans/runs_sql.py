@@ -68,3 +68,20 @@ SELECT load_run, url, status, count(*) AS failures,
        arg_min(detail, struct_pack(c := c_us, i := request_id)) AS first_detail
 FROM f GROUP BY load_run, url, status
 """
+
+REQUEST_LATENCY_HISTOGRAM_SQL = """
+WITH d AS (SELECT DISTINCT ON (request_id) * FROM request_log),
+     b AS (SELECT load_run, url, coalesce(status = 200, false) AS ok,
+                  CASE WHEN latency_us / 1000.0 < 10 THEN 10 WHEN latency_us / 1000.0 < 50 THEN 50
+                       WHEN latency_us / 1000.0 < 100 THEN 100
+                       WHEN latency_us / 1000.0 < 250 THEN 250
+                       WHEN latency_us / 1000.0 < 500 THEN 500
+                       WHEN latency_us / 1000.0 < 1000 THEN 1000
+                       WHEN latency_us / 1000.0 < 2500 THEN 2500
+                       WHEN latency_us / 1000.0 < 5000 THEN 5000 END AS upper_ms
+           FROM d)
+SELECT load_run, url, CAST(upper_ms AS INTEGER) AS upper_ms, count(*) AS requests,
+       count(*) FILTER (WHERE ok) AS successes, count(*) FILTER (WHERE NOT ok) AS failures
+FROM b GROUP BY load_run, url, upper_ms
+ORDER BY load_run, url, upper_ms NULLS LAST
+"""
