@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import os
+from urllib.parse import unquote, urlparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from reelcraft.session import resolve_path
@@ -23,15 +26,30 @@ def _hadoop_path(spark: SparkSession, path: str):
     return hadoop_path, hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def _local(path: str) -> str | None:
+    """The local file-system path of a ``file:`` location, else None."""
+    parsed = urlparse(resolve_path(path))
+    return unquote(parsed.path) if parsed.scheme == "file" else None
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, on any Hadoop-compatible file system."""
-    hadoop_path, fs = _hadoop_path(spark, path)
+    try:
+        hadoop_path, fs = _hadoop_path(spark, path)
+    except Exception:
+        # Sessions without a local JVM gateway (Spark Connect): local paths only.
+        local = _local(path)
+        return os.path.exists(local) if local else True
     return bool(fs.exists(hadoop_path))
 
 
 def is_single_file(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` names one file rather than a folder of files."""
-    hadoop_path, fs = _hadoop_path(spark, path)
+    try:
+        hadoop_path, fs = _hadoop_path(spark, path)
+    except Exception:
+        local = _local(path)
+        return bool(local) and os.path.isfile(local)
     return bool(fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isFile())
 
 
