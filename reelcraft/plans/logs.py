@@ -15,7 +15,7 @@ from reelcraft.operators.runs import scaling_against_single
 from reelcraft.session import fresh_work_dir
 from reelcraft.sources.files import scan_csv, sink_csv
 from reelcraft.sources.tables import read_table
-from reelcraft.sources.text import decode_log_files, joined_text, split_lines
+from reelcraft.sources.text import decode_log_files, joined_text
 
 LOG_FILES = "log_files"
 
@@ -49,23 +49,20 @@ def log_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def restart_evidence(files: DataFrame) -> DataFrame:
     """Per transcript file: the set/get results, pods, times and the restart section.
 
-    One pass per file: the section is cut from the file's text and the
-    settings are the last occurrence of each key among its lines.
+    Two per-file results joined on the file: the section cut from the file's
+    text, and the last occurrence of each setting among its lines (one
+    partial aggregation over the lines; the text is never copied per line).
     """
-    texts = joined_text(files.filter(F.col("path").contains("/transcript/")))
-    with_section = texts.select(
-        "file", L.cut_section(F.col("text"), RESTART_START, RESTART_END).alias("section"),
-        F.posexplode_outer(split_lines(F.col("text"))).alias("line_no", "line"))
-    parts = F.split(F.col("line"), "=", 2)
-    keyed = with_section.select(
-        "file", "section", "line_no",
-        F.when(F.size(parts) == 2, parts[0]).alias("key"),
-        F.get(parts, 1).alias("value"))
-    aggs = [F.max(F.when(F.col("key") == key, F.struct("line_no", "value"))).alias(col)
-            for key, col in EVIDENCE_KEYS.items()]
-    out = keyed.groupBy("file").agg(F.first("section").alias("restart_section"), *aggs)
-    return out.select("file", *[F.col(f"{c}.value").alias(c) for c in EVIDENCE_KEYS.values()],
-                      "restart_section")
+    transcripts = files.filter(F.col("path").contains("/transcript/"))
+    sections = joined_text(transcripts).select(
+        "file", L.cut_section(F.col("text"), RESTART_START, RESTART_END).alias("restart_section"))
+    kv = L.key_value_lines(decode_log_files(transcripts), list(EVIDENCE_KEYS))
+    last = kv.groupBy("file").agg(*[
+        F.max(F.when(F.col("key") == key, F.struct("line_no", "value"))).alias(col)
+        for key, col in EVIDENCE_KEYS.items()])
+    return (sections.join(last, "file", "left")
+            .select("file", *[F.col(f"{c}.value").alias(c) for c in EVIDENCE_KEYS.values()],
+                    "restart_section"))
 
 
 def training_scaling_summary(lines: DataFrame, output: str | None = None) -> DataFrame:
