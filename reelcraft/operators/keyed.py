@@ -64,6 +64,35 @@ def kv_get_replay(reads: DataFrame, writes: DataFrame,
     * inside the finest bucket, reads and writes are merged in time order
       (writes first on equal times) and a running max finishes the job.
     """
+    seen = _replay(reads, writes, levels, key, counts=False)
+    return seen.select("read_id", "key", F.col("_v.value").alias("value"),
+                       F.col("_v.seq").alias("seq"), F.col("_v").isNotNull().alias("found"))
+
+
+def kv_read_staleness(reads: DataFrame, writes: DataFrame,
+                      levels: tuple[int, ...] = REPLAY_LEVELS, key: str = "key") -> DataFrame:
+    """For every read: the ``seq`` it saw (as in :func:`kv_get_replay`), the
+    key's current ``seq``, and how many distinct writes of the key came after
+    the read time - zero when the read is still current.
+
+    Counts ride along the same prefix scan as the visible write (a running
+    sum of distinct writes per bucket); the key's totals are one partial
+    aggregation joined on the key.
+    """
+    seen = _replay(reads, writes, levels, key, counts=True)
+    totals = (writes.groupBy(F.col(key).alias("key"))
+              .agg(F.max("seq").alias("current_seq"),
+                   F.count_distinct("seq").alias("_total")))
+    return (seen.join(totals, "key", "left")
+            .select("read_id", "key", F.col("_v.seq").alias("seen_seq"), "current_seq",
+                    (F.coalesce(F.col("_total"), F.lit(0)) - F.col("_n"))
+                    .alias("writes_since")))
+
+
+def _replay(reads: DataFrame, writes: DataFrame, levels: tuple[int, ...], key: str,
+            counts: bool) -> DataFrame:
+    """(read_id, key, _v[, _n]): best write (struct) and, with ``counts``, the
+    number of distinct writes at or before each read's time."""
     widths = [int(sec) * 1_000_000 for sec in levels]
     if any(a % b for a, b in zip(widths, widths[1:])):
         raise ValueError(f"each replay level must divide the previous one: {levels}")
@@ -80,40 +109,61 @@ def kv_get_replay(reads: DataFrame, writes: DataFrame,
     finest = names[-1]
     targets = r.select("key", *names).distinct()
 
-    # Best write in earlier sibling buckets, per level, for buckets that hold reads.
+    # Earlier sibling buckets, per level, for the buckets that hold reads.
+    # Copies of a write share its time, hence its bucket: distinct counts per
+    # bucket add up exactly.
     before = targets
     for i, name in enumerate(names):
         parent = ["key", *names[:i]]
-        best = w.groupBy(*parent, name).agg(F.max(cand).alias("_best"))
+        aggs = [F.max(cand).alias("_best")]
+        if counts:
+            aggs.append(F.count_distinct("seq").alias("_cnt"))
+        best = w.groupBy(*parent, name).agg(*aggs)
         wanted = targets.select(*parent, name).distinct()
         siblings = Window.partitionBy(*parent).orderBy(name) \
             .rowsBetween(Window.unboundedPreceding, -1)
         prefix = (best.join(wanted, [*parent, name], "full")
-                  .withColumn(f"_p{i}", F.max("_best").over(siblings))
-                  .drop("_best"))
-        before = before.join(prefix, [*parent, name], "left")
+                  .withColumn(f"_p{i}", F.max("_best").over(siblings)))
+        if counts:
+            prefix = prefix.withColumn(f"_c{i}", F.coalesce(F.sum("_cnt").over(siblings),
+                                                            F.lit(0)))
+        before = before.join(prefix.drop("_best", "_cnt"), [*parent, name], "left")
     prefixes = [F.col(f"_p{i}") for i in range(len(names))]
-    before = before.select("key", finest, (F.greatest(*prefixes) if len(prefixes) > 1
-                                           else prefixes[0]).alias("_before"))
-
-    # Inside the finest bucket: reads and writes merged in time order.
+    before_cols = [(F.greatest(*prefixes) if len(prefixes) > 1 else prefixes[0])
+                   .alias("_before")]
+    if counts:
+        total = F.lit(0)
+        for i in range(len(names)):
+            total = total + F.col(f"_c{i}")
+        before_cols.append(total.alias("_before_n"))
+    before = before.select("key", finest, *before_cols)
+
+    # Inside the finest bucket: reads and writes merged in time order; copies
+    # of a write sit next to each other and count once.
     read_struct = w.select(cand).schema[0].dataType
     events = (w.select("key", finest, F.col("written_at").alias("_t"), F.lit(0).alias("_kind"),
-                       F.lit(None).cast("bigint").alias("read_id"), cand.alias("_c"))
+                       F.col("seq").alias("_seq"), F.lit(None).cast("bigint").alias("read_id"),
+                       cand.alias("_c"))
               .unionByName(r.select("key", finest, F.col("read_at").alias("_t"),
-                                    F.lit(1).alias("_kind"), "read_id",
+                                    F.lit(1).alias("_kind"), F.lit(None).cast("bigint")
+                                    .alias("_seq"), "read_id",
                                     F.lit(None).cast(read_struct).alias("_c"))))
-    running = Window.partitionBy("key", finest).orderBy("_t", "_kind", "read_id") \
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    inside = (events.withColumn("_in", F.max("_c").over(running))
-              .filter(F.col("_kind") == 1)
-              .select("read_id", "key", finest, "_in"))
-
-    visible = F.greatest(F.col("_in"), F.col("_before"))
-    return (inside.join(before, ["key", finest], "left")
-            .select("read_id", "key", visible.alias("_v"))
-            .select("read_id", "key", F.col("_v.value").alias("value"),
-                    F.col("_v.seq").alias("seq"), F.col("_v").isNotNull().alias("found")))
+    order = Window.partitionBy("key", finest).orderBy("_t", "_kind", "_seq", "read_id")
+    running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    inside = events.withColumn("_in", F.max("_c").over(running))
+    if counts:
+        first = (F.col("_kind") == 0) & ~F.coalesce(
+            (F.lag("_seq").over(order) == F.col("_seq"))
+            & (F.lag("_t").over(order) == F.col("_t")), F.lit(False))
+        inside = inside.withColumn("_in_n", F.sum(first.cast("long")).over(running))
+    keep = ["read_id", "key", finest, "_in"] + (["_in_n"] if counts else [])
+    inside = inside.filter(F.col("_kind") == 1).select(*keep)
+
+    out = inside.join(before, ["key", finest], "left")
+    cols = ["read_id", "key", F.greatest(F.col("_in"), F.col("_before")).alias("_v")]
+    if counts:
+        cols.append((F.col("_in_n") + F.coalesce(F.col("_before_n"), F.lit(0))).alias("_n"))
+    return out.select(*cols)
 
 
 def kv_merge(state: DataFrame, batch: DataFrame) -> DataFrame:

@@ -77,3 +77,9 @@ def kv_latest_stream_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 def kv_hot_keys_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 most-written keys of the store with their writers and time span."""
     return K.kv_hot_keys(read_table(spark, tables_dir, WRITES), 20)
+
+
+def kv_read_staleness_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per read: the seq it saw, the key's current seq and the writes since."""
+    return K.kv_read_staleness(read_table(spark, tables_dir, READS),
+                               read_table(spark, tables_dir, WRITES))

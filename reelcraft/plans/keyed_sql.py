@@ -32,3 +32,13 @@ FROM kv_writes GROUP BY key
 ORDER BY writes DESC, key
 LIMIT 20
 """
+
+KV_READ_STALENESS_SQL = """
+WITH t AS (SELECT key, max(seq) AS current_seq, count(DISTINCT seq) AS total
+           FROM kv_writes GROUP BY key),
+     s AS (SELECT r.read_id, r.key, max(w.seq) AS seen_seq, count(DISTINCT w.seq) AS n
+           FROM kv_reads r LEFT JOIN kv_writes w ON w.key = r.key AND w.written_at <= r.read_at
+           GROUP BY r.read_id, r.key)
+SELECT s.read_id, s.key, s.seen_seq, t.current_seq, coalesce(t.total, 0) - s.n AS writes_since
+FROM s LEFT JOIN t ON s.key = t.key
+"""
