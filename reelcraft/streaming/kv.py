@@ -44,8 +44,8 @@ def run_kv_latest_stream(spark: SparkSession, source: str, schema: StructType |
     files arrive: only the new files are read and the state carries over.
     With a processing-time trigger the running query is returned.
     """
-    if not spark.conf.get("spark.sql.streaming.stateStore.providerClass", None):
-        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    extra = {} if spark.conf.get(provider, None) else {provider: ROCKSDB_PROVIDER}
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -63,7 +63,7 @@ def run_kv_latest_stream(spark: SparkSession, source: str, schema: StructType |
              .option("checkpointLocation", resolve_path(checkpoint))
              .foreachBatch(_publish(resolve_path(changes_path)))
              .trigger(**trigger)
-             .start())
+             .start(), extra)
     return finish(query, trigger)
 
 
