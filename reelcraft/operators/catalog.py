@@ -112,22 +112,28 @@ def yearly_top_three(movies: DataFrame, k: int = 3) -> DataFrame:
                     "title", "rating_score"))
 
 
-def movie_vs_genre_average(movies: DataFrame, sep: str = "/") -> DataFrame:
+def movie_vs_genre_average(movies: DataFrame, sep: str = "/", salt_buckets: int = 32
+                           ) -> DataFrame:
     """Each listing's rating beside the mean of each of its genre tokens.
 
-    Written as aggregate-then-join rather than a window over genre: a window
-    would sort a hot genre's rows in one task, while the aggregate is
-    pre-reduced per task and the join lets adaptive execution broadcast the
-    (small) means or split a skewed genre partition.
+    Aggregate-then-join rather than a window over genre: a window would sort
+    a hot genre's rows in one task. The means are pre-aggregated per task;
+    the token rows carry a deterministic salt and the (small) means table is
+    repeated once per salt value, so even a shuffle join spreads a genre that
+    holds a large share of the rows over ``salt_buckets`` tasks. Adaptive
+    execution still broadcasts the means when their measured size is small.
     """
     if "movie_id" not in movies.columns:
         raise ValueError(f"movie_id is required; actual columns={movies.columns}")
     tokens = explode_multivalue(movies, "genres", "genre", sep,
-                                keep=["movie_id", "title", "rating_score"])
+                                keep=["movie_id", "title", "rating_score"], position="_pos")
     means = (tokens.groupBy("genre")
-             .agg(exact_mean(F.col("rating_score")).alias(_MEAN)))
+             .agg(exact_mean(F.col("rating_score")).alias(_MEAN))
+             .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1)))))
+    salted = tokens.withColumn("_salt", F.pmod(F.xxhash64("movie_id", "_pos"),
+                                               F.lit(salt_buckets)).cast("int"))
     diff = F.col("rating_score").cast(EXACT_DECIMAL)
-    joined = (tokens.join(means, "genre", "inner")
+    joined = (salted.join(means, ["genre", "_salt"], "inner")
               .withColumn("_diff", diff - F.col(_MEAN)))
     return (joined.orderBy(F.col("_diff").desc(), "title", "genre", "movie_id")
             .select("genre", "movie_id", "title", "rating_score",
