@@ -221,3 +221,22 @@ def director_genre_profile(movies: DataFrame, min_listings: int = 5,
             .orderBy(F.col("director_listings").desc(), "director",
                      F.col("movie_count").desc(), "genre")
             .select("director", "director_listings", "genre", "movie_count", "avg_rating"))
+
+
+def genre_decade_trend(movies: DataFrame, sep: str = "/") -> DataFrame:
+    """(genre, decade, movie_count, avg_rating, change_from_previous): per genre
+    token and decade (year truncated to a multiple of 10, floor for negative
+    years), listings and exact mean rating, and the change of the mean from
+    the genre's previous decade that has listings (null for its first).
+
+    The window runs over the aggregated rows, at most one per decade of a
+    genre, so a hot genre is never ordered row by row.
+    """
+    tokens = explode_multivalue(movies, "genres", "genre", sep, keep=["year", "rating_score"])
+    decades = tokens.withColumn("decade", (F.floor(F.col("year") / 10) * 10).cast("int"))
+    groups = rating_groups(decades, ["genre", "decade"])
+    previous = F.lag(_MEAN).over(Window.partitionBy("genre").orderBy("decade"))
+    return (groups.withColumn("_change", F.col(_MEAN) - previous)
+            .orderBy("genre", "decade")
+            .select("genre", "decade", "movie_count", "avg_rating",
+                    F.col("_change").cast("double").alias("change_from_previous")))

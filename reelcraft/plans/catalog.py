@@ -393,3 +393,9 @@ def approx_top_words_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 def director_genre_profile_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Genre mix and mean rating of every director with at least five listings."""
     return q.director_genre_profile(prepare_movies(read_movies(spark, tables_dir)), 5)
+
+
+def genre_decade_trend_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listings and mean rating per genre token and decade, with the change
+    from the genre's previous decade."""
+    return q.genre_decade_trend(prepare_movies(read_movies(spark, tables_dir)))

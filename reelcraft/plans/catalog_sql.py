@@ -241,3 +241,16 @@ SELECT g.director, t.director_listings, g.genre, g.movie_count, g.avg_rating
 FROM g JOIN totals t ON g.director = t.director
 ORDER BY t.director_listings DESC, g.director, g.movie_count DESC, g.genre
 """
+
+GENRE_DECADE_TREND_SQL = f"""
+WITH t AS (SELECT unnest(string_split(genres, '/')) AS genre,
+                  CAST(floor(year / 10) * 10 AS INTEGER) AS decade, rating_score
+           FROM ({PREPARED_MOVIES_SQL}) p),
+     g AS (SELECT genre, decade, count(*) AS movie_count,
+                  sum(CAST(rating_score AS DECIMAL(38,18))) / count(*) AS m
+           FROM t GROUP BY genre, decade)
+SELECT genre, decade, movie_count, CAST(m AS DOUBLE) AS avg_rating,
+       CAST(m - lag(m) OVER (PARTITION BY genre ORDER BY decade) AS DOUBLE)
+         AS change_from_previous
+FROM g ORDER BY genre, decade
+"""
