@@ -21,14 +21,19 @@ LINE_BREAK_PATTERN = "\r\n|\r|\n"
 
 
 def decode_text(content: Column) -> Column:
-    """Decode file bytes to text, honouring and removing a byte-order mark."""
+    """Decode file bytes to text, honouring and removing a byte-order mark.
+
+    Invalid UTF-8 sequences become U+FFFD rather than failing the job, and a
+    UTF-16 file cut off in the middle of a code unit loses that odd byte.
+    """
     head = F.hex(F.substring(content, 1, 3))
-    after2 = F.substring(content, 3, 2147483647)
+    units = F.floor((F.length(content) - 2) / 2) * 2
+    after2 = F.substring(content, F.lit(3), units.cast("int"))
     after3 = F.substring(content, 4, 2147483647)
     return (F.when(head.startswith("FFFE"), F.decode(after2, "UTF-16LE"))
             .when(head.startswith("FEFF"), F.decode(after2, "UTF-16BE"))
-            .when(head == "EFBBBF", after3.cast("string"))
-            .otherwise(content.cast("string")))
+            .when(head == "EFBBBF", F.make_valid_utf8(after3.cast("string")))
+            .otherwise(F.make_valid_utf8(content.cast("string"))))
 
 
 def split_lines(text: Column) -> Column:
