@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelcraft.functions.stats import floor_div
+
 STATE_COLUMNS = ("key", "value", "seq", "written_at")
 
 
@@ -99,7 +101,7 @@ def _replay(reads: DataFrame, writes: DataFrame, levels: tuple[int, ...], key: s
     names = [f"_b{i}" for i in range(len(widths))]
 
     def buckets(us: Column) -> list[Column]:
-        return [F.floor(us / width).alias(name) for width, name in zip(widths, names)]
+        return [floor_div(us, width).alias(name) for width, name in zip(widths, names)]
 
     cand = F.struct(F.col("seq"), F.col("value"), F.col("written_at"))
     w = writes.select(F.col(key).alias("key"), "seq", "value", "written_at",
