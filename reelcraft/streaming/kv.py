@@ -71,3 +71,11 @@ def published_state(spark: SparkSession, changes_path: str) -> DataFrame:
     """The current state table: the latest row per key over all published batches."""
     changes = spark.read.parquet(resolve_path(changes_path))
     return kv_latest(changes.select("key", "value", "seq", "written_at"))
+
+
+def compact_published_state(spark: SparkSession, changes_path: str, target: str) -> DataFrame:
+    """Write the current state (one row per key) as a compact table at
+    ``target`` and return it read back; readers can use it in place of the
+    growing changes table. Run it between stream runs or from a schedule."""
+    published_state(spark, changes_path).write.mode("overwrite").parquet(resolve_path(target))
+    return spark.read.parquet(resolve_path(target))
