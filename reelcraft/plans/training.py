@@ -89,9 +89,14 @@ def epoch_shards_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _fit(spark: SparkSession, tables_dir: str):
+    """Train on the cached training images, then release the cache; the test
+    rows returned are read again from the table when they are used."""
     prepared = prepared_sets(spark, tables_dir)
-    train, test = split(prepared)
-    return T.train_classifier(train), test
+    train, _ = split(prepared)
+    fitted = T.train_classifier(train)
+    prepared.unpersist()
+    _, test = split(T.prepare_features(read_table(spark, tables_dir, IMAGES)))
+    return fitted, test
 
 
 def train_classifier_query(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -119,5 +124,8 @@ RESULT_SCHEMA = ("mode string, workers int, epochs int, train_samples bigint, "
 def train_digit_classifier_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Result line of the data-parallel training job."""
     prepared = prepared_sets(spark, tables_dir)
-    result, _ = run_training(spark, prepared)
+    try:
+        result, _ = run_training(spark, prepared)
+    finally:
+        prepared.unpersist()
     return spark.createDataFrame([result], RESULT_SCHEMA)
