@@ -63,7 +63,7 @@ def main(argv: list[str] | None = None, spark=None) -> int:
             run_analysis(raw, args.director_limit, show=20, echo=True)
         elif args.command == "inspect":
             raw = load_movies(spark, args.input, args.format)
-            run_inspection(raw, echo=True).show(len(raw.columns), truncate=False)
+            run_inspection(raw, echo=True).null_counts.show(len(raw.columns), truncate=False)
         elif args.command == "wordcount":
             df = load_movies(spark, args.input, args.format)
             word_count(df, args.column).show(args.show, truncate=False)
