@@ -121,7 +121,9 @@ def _replay(reads: DataFrame, writes: DataFrame, levels: tuple[int, ...], key: s
         if counts:
             aggs.append(F.count_distinct("seq").alias("_cnt"))
         best = w.groupBy(*parent, name).agg(*aggs)
-        wanted = targets.select(*parent, name).distinct()
+        # The finest level wants exactly the target buckets (already distinct).
+        wanted = (targets if i == len(names) - 1
+                  else targets.select(*parent, name).distinct())
         siblings = Window.partitionBy(*parent).orderBy(name) \
             .rowsBetween(Window.unboundedPreceding, -1)
         prefix = (best.join(wanted, [*parent, name], "full")
