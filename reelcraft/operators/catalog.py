@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelcraft.functions.stats import EXACT_DECIMAL, exact_mean
+from reelcraft.operators.cleaning import baseline_movies
 from reelcraft.functions.tokens import split_literal, words
 
 _MEAN = "_exact_mean"
@@ -66,9 +67,11 @@ def country_rating(movies: DataFrame, sep: str = "/") -> DataFrame:
     return genre_rating(movies, "countries", "country", sep)
 
 
-def genre_rating_top(movies: DataFrame, n: int = 20, sep: str = "/") -> DataFrame:
-    """The first ``n`` rows of :func:`genre_rating` (a top-n without a full sort)."""
-    groups = token_rating(movies, "genres", "genre", sep)
+def genre_rating_top(raw: DataFrame, n: int = 20, sep: str = "/") -> DataFrame:
+    """Baseline genre query on raw listings: the lighter baseline preset (needs
+    genres and rating_score, drops only unusable ratings, fills genres), then
+    the first ``n`` rows of the genre rating order (a top-n, no full sort)."""
+    groups = token_rating(baseline_movies(raw), "genres", "genre", sep)
     return _by_rating(groups, "genre").limit(n).select("genre", "movie_count", "avg_rating")
 
 

@@ -26,9 +26,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelcraft.operators import catalog as q
-from reelcraft.operators.cleaning import (CLEANING, DEFAULT_TYPES, baseline_movies,
-                                          cast_columns, clean_movies, drop_missing, fill_missing,
-                                          normalize_columns, prepare_movies, require_columns)
+from reelcraft.operators.cleaning import (CLEANING, DEFAULT_TYPES, cast_columns, clean_movies,
+                                          drop_missing, fill_missing, normalize_columns,
+                                          prepare_movies, require_columns)
 from reelcraft.operators.profiling import (NUMERIC_COLUMNS, describe_schema, is_missing,
                                            missing_report, null_counts, numeric_summary,
                                            preview_rows, row_audit)
@@ -356,7 +356,7 @@ def movie_vs_genre_average_query(spark: SparkSession, tables_dir: str) -> DataFr
 
 def genre_rating_top_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top 20 genres by mean rating under the lighter baseline preset."""
-    return q.genre_rating_top(baseline_movies(read_movies(spark, tables_dir)), 20)
+    return q.genre_rating_top(read_movies(spark, tables_dir), 20)
 
 
 def summary_word_count_query(spark: SparkSession, tables_dir: str) -> DataFrame:
