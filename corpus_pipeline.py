@@ -1,24 +1,66 @@
-"""Prepare a training corpus: each stage works on what the one before it kept."""
+"""Prepare a training corpus: each stage works on what the one before it kept.
+
+Toxic documents go, one document of each group of near copies stays, documents
+that hold benchmark passages go, credentials are masked, and what is left is
+encoded. ``STAGES`` can be run one by one; each takes the previous result as
+``docs``, which has to read stored data.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from reelcraft.llm.contamination import benchmark_hits
+from reelcraft.llm.secrets import find_secrets, redact_secrets
 from reelcraft.llm.sentencepiece_codec import encode_texts
+from reelcraft.llm.simhash import near_duplicates
 from reelcraft.llm.tables import land
+from reelcraft.llm.toxicity import toxicity_column, train
 from reelcraft.sources.tables import read_table
 
 
+def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents that score below 0.7 under a model fitted to the labelled ones."""
+    model = train(docs, read_table(spark, sf_dir, "labels"))
+    return docs.where(toxicity_column(model) < 0.7)
+
+
+def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """The first row of every group of near copies.
+
+    Rows are told apart by their place in the stored table, so repeated and null
+    ids do no harm.
+    """
+    numbered = docs.withColumn("_row", F.monotonically_increasing_id())
+    classes = near_duplicates(numbered, id_col="_row", shingle_words=3, max_distance=2)
+    copies = land(classes.where(F.col("_row") != F.col("component_id")).select("_row"), "near-copies")
+    return numbered.join(copies, "_row", "left_anti").select(docs.columns)
+
+
+def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents without a run of ten benchmark words."""
+    found = benchmark_hits(docs, read_table(spark, sf_dir, "benchmark"))
+    return found.where(F.size("hits") == 0).select(docs.columns)
+
+
+def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """All documents, with credentials masked and lengths to match."""
+    masked = redact_secrets(docs, find_secrets(docs))
+    return masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+
+
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode every text; the ids decode to the text again."""
+    """All documents with their ids, which decode to the text again."""
     return encode_texts(docs).drop("decoded")
 
 
-STAGES = [("encode", encode)]
+STAGES = [("toxicity", drop_toxic), ("near_copies", drop_near_copies),
+          ("contamination", drop_contaminated), ("secrets", mask_secrets), ("encoding", encode)]
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages over the documents table."""
+    """All stages over the documents table; each result is stored before the next begins."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = land(stage(spark, docs, sf_dir), name)
