@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from urllib.parse import unquote, urlparse
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,8 +28,8 @@ def _hadoop_path(spark: SparkSession, path: str):
 
 def _local(path: str) -> str | None:
     """The local file-system path of a ``file:`` location, else None."""
-    parsed = urlparse(resolve_path(path))
-    return unquote(parsed.path) if parsed.scheme == "file" else None
+    location = resolve_path(path)
+    return re.sub("^file:/+", "/", location) if location.startswith("file:") else None
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
