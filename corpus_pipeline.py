@@ -35,7 +35,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     numbered = docs.withColumn("_row", F.monotonically_increasing_id())
     classes = near_duplicates(numbered, id_col="_row", shingle_words=3, max_distance=2)
     copies = land(classes.where(F.col("_row") != F.col("component_id")).select("_row"), "near-copies")
-    return numbered.join(copies, "_row", "left_anti").select(docs.columns)
+    return numbered.join(copies.hint("merge"), "_row", "left_anti").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -92,8 +92,10 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id"
     def covered(place: Column) -> Column:
         return F.sequence(place["start"], place["start"] + place["length"] - 1)
 
-    return (keyed.withColumn("_words", words(F.col(text_col)))
-            .join(places, [keyed[k].eqNullSafe(places[k]) for k in key], "left")
+    # Texts are exchanged once whatever the number of matches; their words are not.
+    same = [keyed[k].eqNullSafe(places[k]) for k in key]
+    return (keyed.join(places.hint("merge"), same, "left")
+            .withColumn("_words", words(keyed[text_col]))
             .select(*(docs[f"`{c}`"] for c in docs.columns), F.size("_words").alias("n_words"),
                     F.filter("_places", stands).alias("_found"))
             .withColumn("hits", _gathered(F.transform("_found", covered), "int"))

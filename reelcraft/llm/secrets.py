@@ -178,7 +178,7 @@ def redact_secrets(docs: DataFrame, found: DataFrame, id_col: str = "doc_id",
     spans = land(found.groupBy(F.col(id_col).alias("_id"), F.col("text_hash").alias("_hash"))
                  .agg(F.collect_set(F.struct("start", "end")).alias("_spans")), "secret-spans")
     same = docs[id_col].eqNullSafe(spans["_id"]) & (F.xxhash64(docs[text_col]) == spans["_hash"])
-    joined = docs.join(spans, same, "left")
+    joined = docs.join(spans.hint("merge"), same, "left")
     return joined.select(*(masked_text(text_col, "_spans").alias(c) if c == text_col
                            else docs[f"`{c}`"] for c in docs.columns))
 
