@@ -10,13 +10,12 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import (DataType, DoubleType, FloatType, IntegerType, LongType,
-                               NumericType, StringType)
+from pyspark.sql.types import DataType, DoubleType, FloatType, NumericType, StringType
 
 # A plain decimal number: optional sign, digits, optional fraction.
-DECIMAL_TEXT_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+DECIMAL_TEXT_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
-# Exact intermediate type for truncating decimal text or doubles to integers.
+# Exact intermediate type for truncating doubles to integers.
 _EXACT = "decimal(38,10)"
 
 
@@ -26,7 +25,10 @@ def _integral(col: Column, source: DataType, target: str) -> Column:
     if isinstance(source, NumericType):
         return col.try_cast(target)
     text = col.cast("string")
-    return F.when(text.rlike(DECIMAL_TEXT_PATTERN), text.try_cast(_EXACT).try_cast(target))
+    # Only the digits before the point count, however long the fraction is.
+    whole = F.concat(F.regexp_extract(text, "^([+-]?)", 1), F.lit("0"),
+                     F.regexp_extract(text, "^[+-]?([0-9]*)", 1))
+    return F.when(text.rlike(DECIMAL_TEXT_PATTERN), whole.try_cast(target))
 
 
 def to_int(col: Column, source: DataType = StringType()) -> Column:
@@ -44,6 +46,3 @@ def to_double(col: Column, source: DataType = StringType()) -> Column:
     if isinstance(source, DoubleType):
         return col
     return col.try_cast("double")
-
-
-CASTERS = {IntegerType(): to_int, LongType(): to_long, DoubleType(): to_double}

@@ -25,10 +25,6 @@ def exact_mean(col: Column) -> Column:
     return exact_sum(col) / F.count(col)
 
 
-def round_half_away(col: Column, digits: int = 3) -> Column:
-    """Round half away from zero (Spark's ``round`` does this for doubles)."""
-    return F.round(col, digits)
-
 
 def floor_div(col: Column, divisor: int) -> Column:
     """Exact floor division of an integer column by a positive constant (also

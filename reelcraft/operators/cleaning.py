@@ -100,7 +100,7 @@ def require_columns(df: DataFrame, required: Iterable[str]) -> DataFrame:
     missing = missing_columns(df.columns, required)
     if missing:
         raise ValueError(
-            f"Required columns are missing: {missing}; actual columns={df.columns}")
+            f"the table has no {', '.join(missing)}; it has {', '.join(df.columns)}")
     return df
 
 

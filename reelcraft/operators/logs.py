@@ -15,14 +15,25 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Result line of a training run: mode, then world size, training seconds and
-# accuracy, in this order; the two measurements need a decimal point.
-RESULT_PATTERN = (r"RESULT mode=(\w+).*?world_size=([0-9]+).*?train_seconds=([0-9]+\.[0-9]+)"
-                  r".*?accuracy=([0-9]+\.[0-9]+)")
+_WHOLE, _DECIMAL = "[0-9]+", r"[0-9]+\.[0-9]+"
+
+
+def _record_pattern(start: str, fields: dict[str, str]) -> str:
+    """A line's record: named fields in this order, with anything between them.
+
+    Characters that only Unicode takes for line ends are part of the line.
+    """
+    return f"(?s){start}" + ".*?".join(f"{name}=({shape})" for name, shape in fields.items())
+
+
+# Result of a training run; the two measurements need a decimal point.
+RESULT_PATTERN = _record_pattern("RESULT ", {
+    "mode": r"\w+", "world_size": _WHOLE, "train_seconds": _DECIMAL, "accuracy": _DECIMAL})
 
 # Per-epoch record of one worker.
-EPOCH_PATTERN = (r"^EPOCH .*?rank=([0-9]+).*?epoch=([0-9]+)/([0-9]+).*?"
-                 r"local_examples=([0-9]+).*?local_loss=([0-9]+\.[0-9]+)")
+EPOCH_PATTERN = _record_pattern("^EPOCH .*?", {
+    "rank": _WHOLE, "epoch": f"{_WHOLE})/({_WHOLE}", "local_examples": _WHOLE,
+    "local_loss": _DECIMAL})
 
 # Query timing line printed by the analysis job.
 TIMING_PATTERN = r"TIMING query=([^ ]+) seconds=([0-9]+\.[0-9]+)"

@@ -45,16 +45,24 @@ def usable_images(images: DataFrame, pixels: int = PIXELS, classes: int = CLASSE
     return images.filter(ok).dropDuplicates(["image_id"])
 
 
-def prepare_features(images: DataFrame, train_size: int = TRAIN_SIZE,
-                     test_size: int = TEST_SIZE) -> DataFrame:
-    """(image_id, subset, label, features): the first ``train_size`` usable
-    training images and ``test_size`` test images by id, pixels / 255."""
-    usable = usable_images(images).select(
+def prepare_features(images: DataFrame, train_size: int | None = None,
+                     test_size: int | None = None) -> DataFrame:
+    """(image_id, subset, label, features) of all usable images, pixels / 255.
+
+    With a size, only that many images of the subset are used, the first by id.
+    They are picked by id alone, so the features stay spread over the partitions.
+    """
+    usable = usable_images(images)
+    parts = []
+    for subset, size in (("train", train_size), ("test", test_size)):
+        part = usable.filter(F.col("subset") == subset)
+        if size is not None:
+            first = part.select("image_id").orderBy("image_id").limit(size)
+            part = part.join(first, "image_id", "left_semi")
+        parts.append(part)
+    return parts[0].unionByName(parts[1]).select(
         "image_id", "subset", F.col("label").cast("int").alias("label"),
         F.transform("pixels", lambda p: p.cast("double") / 255.0).alias("features"))
-    train = usable.filter(F.col("subset") == "train").orderBy("image_id").limit(train_size)
-    test = usable.filter(F.col("subset") == "test").orderBy("image_id").limit(test_size)
-    return train.unionByName(test)
 
 
 def shuffle_key(seed: int, epoch_col: str = "epoch", id_col: str = "image_id"):
@@ -68,8 +76,8 @@ def epoch_shards(train: DataFrame, shards: int = 2, epochs: Sequence[int] = (1,
     """(epoch, shard, slot, batch, image_id) for every epoch.
 
     Each epoch orders the images by ``md5(seed:epoch:image_id)`` (ties by id).
-    When the count N does not divide by ``shards``, the first images of that
-    order are dealt again until the length is shards * ceil(N / shards).
+    When the count N does not divide by ``shards``, that order is dealt again
+    from its start until the length is shards * ceil(N / shards).
     Position p goes to shard p mod shards, slot p div shards, batch
     slot div batch_size.
     """
@@ -89,9 +97,8 @@ def epoch_shards(train: DataFrame, shards: int = 2, epochs: Sequence[int] = (1,
               .select("epoch", "image_id", "_total",
                       (F.col("_offset") + F.col("_rn") - 1).alias("p")))
     length = F.ceil(F.col("_total") / shards) * shards
-    padded = (placed.filter(F.col("p") < length - F.col("_total"))
-              .withColumn("p", F.col("p") + F.col("_total")))
-    dealt = placed.unionByName(padded)
+    again = F.sequence(F.col("p"), length.cast("long") - 1, F.col("_total"))
+    dealt = placed.select("epoch", "image_id", F.explode(again).alias("p"))
     slot = F.floor(F.col("p") / shards)
     return dealt.select(F.col("epoch").cast("int").alias("epoch"),
                         F.pmod(F.col("p"), F.lit(shards)).cast("int").alias("shard"),

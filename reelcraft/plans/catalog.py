@@ -68,14 +68,14 @@ class CleaningReport:
         return self.raw_rows - self.clean_rows
 
     def lines(self) -> list[str]:
-        out = ["=== RAW SCHEMA ==="]
+        out = ["=== COLUMNS AS LISTED ==="]
         out += [f"{pos}. {name}: {dtype} (nullable={nullable})"
                 for pos, name, dtype, nullable in self.schema]
-        out.append("=== RAW FIRST 5 ROWS ===")
+        out.append("=== SAMPLE LISTINGS ===")
         out += [repr(row) for row in self.preview]
         out.append(f"RAW_ROW_COUNT={self.raw_rows}")
-        out.append("=== MISSING VALUE REPORT ===")
-        out += [f"{name}: missing={count}, ratio={ratio:.6f}"
+        out.append("=== GAPS PER COLUMN ===")
+        out += [f"{name} lacks {count} values ({ratio:.4%})"
                 for name, count, ratio in self.missing]
         out.append(f"CLEAN_ROW_COUNT={self.clean_rows}")
         out.append(f"DROPPED_ROW_COUNT={self.dropped_rows}")
@@ -242,7 +242,7 @@ def clean_catalog_query(spark: SparkSession, tables_dir: str, fmt: str = "parque
     """The whole cleaning job; returns the cleaned rows as written."""
     raw = read_movies(spark, tables_dir)
     target = fresh_work_dir(spark, "clean_catalog")
-    run_cleaning(raw, target, fmt)
+    run_cleaning(raw, target, fmt, echo=True)
     return read_cleaned(spark, target, fmt, cleaned_schema(raw))
 
 
@@ -319,7 +319,7 @@ def numeric_summary_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 def inspect_catalog_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The inspection job (columns, first five rows); returns null counts per
     column of the raw listings."""
-    return run_inspection(read_movies(spark, tables_dir)).null_counts
+    return run_inspection(read_movies(spark, tables_dir), echo=True).null_counts
 
 
 def explode_multivalue_query(spark: SparkSession, tables_dir: str) -> DataFrame:

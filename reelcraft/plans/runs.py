@@ -27,6 +27,10 @@ COMPARE_SCHEMA = ("engine string, executors int, query string, run int, seconds
 REQUIRED_TIMING_COLUMNS = ("engine", "executors", "query", "run", "seconds")
 
 
+# A number as the timing tables write it; Java's suffixes (12d) are not numbers.
+NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+
+
 def read_timing_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read and validate a timing CSV (all fields as text, a BOM is ignored).
 
@@ -46,9 +50,9 @@ def read_timing_csv(spark: SparkSession, path: str) -> DataFrame:
         return spark.createDataFrame([], COMPARE_SCHEMA).drop("speedup_vs_pandas")
     missing = missing_columns(raw.columns, REQUIRED_TIMING_COLUMNS)
     if missing:
-        raise ValueError(f"Required columns are missing: {missing}; actual columns={raw.columns}")
+        raise ValueError(f"{path} has no column {', '.join(missing)}")
     bad = raw.filter(F.col("seconds").isNotNull() & (F.col("seconds") != "")
-                     & F.col("seconds").try_cast("double").isNull())
+                     & ~F.trim("seconds").rlike(NUMBER))
     example = bad.select("seconds").limit(1).collect()
     if example:
         raise ValueError(f"seconds must be numeric, found {example[0][0]!r}")

@@ -23,7 +23,7 @@ ITERATIONS_PER_EPOCH = 15
 
 def prepared_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train and test rows, cached: every training job reads them many times."""
-    return T.prepare_features(read_table(spark, tables_dir, IMAGES)) \
+    return T.prepare_features(read_table(spark, tables_dir, IMAGES), T.TRAIN_SIZE, T.TEST_SIZE) \
         .persist(StorageLevel.MEMORY_AND_DISK)
 
 
@@ -79,12 +79,12 @@ def run_training(spark: SparkSession, prepared: DataFrame, workers: int = WORKER
 
 def prepare_features_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Usable images, de-duplicated and scaled, in the train and test sizes of the job."""
-    return T.prepare_features(read_table(spark, tables_dir, IMAGES))
+    return T.prepare_features(read_table(spark, tables_dir, IMAGES), T.TRAIN_SIZE, T.TEST_SIZE)
 
 
 def epoch_shards_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per epoch, the seeded shard, slot and batch of every training image."""
-    train, _ = split(T.prepare_features(read_table(spark, tables_dir, IMAGES)))
+    train, _ = split(T.prepare_features(read_table(spark, tables_dir, IMAGES), T.TRAIN_SIZE, T.TEST_SIZE))
     return T.epoch_shards(train, WORKERS, (1, 2), T.SEED, BATCH_SIZE)
 
 
@@ -95,7 +95,7 @@ def _fit(spark: SparkSession, tables_dir: str):
     train, _ = split(prepared)
     fitted = T.train_classifier(train)
     prepared.unpersist()
-    _, test = split(T.prepare_features(read_table(spark, tables_dir, IMAGES)))
+    _, test = split(T.prepare_features(read_table(spark, tables_dir, IMAGES), T.TRAIN_SIZE, T.TEST_SIZE))
     return fitted, test
 
 
