@@ -7,9 +7,9 @@
   small per-bucket count table gives each bucket its offset, and row numbers
   inside each bucket finish the job, so no step ever orders all rows in one
   task.
-* :func:`train_classifier` - a multilayer perceptron fitted by L-BFGS; every
-  iteration computes the gradient on all partitions and combines them with a
-  tree aggregation (the data-parallel "all-reduce").
+* :func:`train_classifier` - multinomial logistic regression fitted by L-BFGS;
+  every iteration computes the gradient on all partitions and combines them with
+  a tree aggregation (the data-parallel "all-reduce").
 * :func:`predict_classes`, :func:`classification_metrics` - scoring and
   evaluation as ordinary DataFrame expressions.
 """
@@ -19,8 +19,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.classification import (MultilayerPerceptronClassificationModel,
-                                       MultilayerPerceptronClassifier)
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -30,9 +29,8 @@ CLASSES = 10
 TRAIN_SIZE = 12_000
 TEST_SIZE = 2_000
 SEED = 2026
-# One hidden layer and an early stop: held-out cross-entropy rises again when
-# L-BFGS runs much longer on a few thousand images (the model overfits).
-HIDDEN = (128,)
+# An early stop: a few hundred images can be told apart without error, and the
+# weights would grow for ever.
 MAX_ITER = 30
 
 
@@ -120,32 +118,24 @@ def _features(df: DataFrame) -> DataFrame:
     return df.withColumn("_x", array_to_vector("features"))
 
 
-def _classifier(hidden: Sequence[int], seed: int, max_iter: int, block_size: int
-                ) -> MultilayerPerceptronClassifier:
-    return MultilayerPerceptronClassifier(
-        featuresCol="_x", labelCol="label", layers=[PIXELS, *hidden, CLASSES], seed=seed,
-        maxIter=max_iter, blockSize=block_size, solver="l-bfgs", tol=1e-9)
-
-
 @dataclass
 class FittedClassifier:
-    model: MultilayerPerceptronClassificationModel
+    model: LogisticRegressionModel
     loss_history: list[float]
 
 
-def train_classifier(train: DataFrame, hidden: Sequence[int] = HIDDEN, seed: int = SEED,
-                     max_iter: int = MAX_ITER, block_size: int = 128,
-                     initial_weights=None) -> FittedClassifier:
+def train_classifier(train: DataFrame, max_iter: int = MAX_ITER) -> FittedClassifier:
     """Fit the classifier on mean cross-entropy; keep the per-iteration loss.
 
+    There is no penalty on the weights, so the loss is the mean cross-entropy of
+    the training rows however they are partitioned. Nothing is drawn at random.
     The optimizer records the loss at the starting weights first; the history
     returned holds the loss after each iteration.
     """
-    est = _classifier(hidden, seed, max_iter, block_size)
-    if initial_weights is not None:
-        est = est.setInitialWeights(initial_weights)
-    model = est.fit(_features(train.select("label", "features")))
-    history = list(model.summary().objectiveHistory)
+    estimator = LogisticRegression(featuresCol="_x", labelCol="label", family="multinomial",
+                                   maxIter=max_iter, regParam=0.0, tol=1e-9)
+    model = estimator.fit(_features(train.select("label", "features")))
+    history = list(model.summary.objectiveHistory)
     return FittedClassifier(model, history[1:] if len(history) > 1 else history)
 
 
@@ -155,16 +145,18 @@ def loss_history_frame(spark: SparkSession, history: Sequence[float]) -> DataFra
                                  "iteration int, loss double")
 
 
-def predict_classes(model: MultilayerPerceptronClassificationModel, df: DataFrame) -> DataFrame:
-    """(image_id, label, prediction, probability) for each row of ``df``."""
+def predict_classes(model: LogisticRegressionModel, df: DataFrame,
+                    keep: Sequence[str] = ()) -> DataFrame:
+    """(*keep, image_id, label, prediction, probability) for each row of ``df``."""
     scored = model.transform(_features(df))
-    return scored.select("image_id", "label", F.col("prediction").cast("int").alias("prediction"),
+    return scored.select(*keep, "image_id", "label", F.col("prediction").cast("int").alias("prediction"),
                          vector_to_array("probability").alias("probability"))
 
 
 def classification_metrics(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """(examples, correct, accuracy, cross_entropy), overall or per ``by`` group."""
-    p_true = F.element_at("probability", F.col("label") + 1)
+    # A probability too small for a double counts as the smallest one.
+    p_true = F.greatest(F.element_at("probability", F.col("label") + 1), F.lit(5e-324))
     agg = [F.count(F.lit(1)).alias("examples"),
            F.count_if(F.col("prediction") == F.col("label")).alias("correct"),
            F.avg(-F.log(p_true)).alias("cross_entropy")]

@@ -14,7 +14,7 @@ from reelcraft.sources.tables import read_table
 IMAGES = "digit_images"
 
 # Job parameters: workers, epochs, batch size per worker and L-BFGS iterations
-# per epoch (each iteration is one pass over the epoch's shards).
+# that an epoch adds (each iteration is one pass over the epoch's shards).
 WORKERS = 2
 EPOCHS = 2
 BATCH_SIZE = 64
@@ -32,38 +32,44 @@ def split(prepared: DataFrame) -> tuple[DataFrame, DataFrame]:
             prepared.filter(F.col("subset") == "test"))
 
 
+def one_partition_per_shard(rows: DataFrame, shards: int) -> DataFrame:
+    """``rows`` with shard N in partition N, so that no worker is without rows."""
+    return rows.repartitionById(shards, F.col("shard"))
+
+
 def run_training(spark: SparkSession, prepared: DataFrame, workers: int = WORKERS,
                  epochs: int = EPOCHS, batch_size: int = BATCH_SIZE, seed: int = T.SEED,
                  iterations_per_epoch: int = ITERATIONS_PER_EPOCH, echo: bool = False):
     """The data-parallel training job.
 
     Every epoch deals the training images into ``workers`` shards (a fresh
-    seeded shuffle), lays each shard out as one partition, and continues the
-    optimisation from the previous epoch's weights; gradients from all
-    partitions are combined at every iteration. Returns the result row
-    (mode, workers, epochs, train_samples, train_seconds, accuracy) and the
-    per-epoch records (epoch, examples, mean training loss).
+    seeded shuffle), lays each shard out as one partition, and fits the model with
+    ``iterations_per_epoch`` iterations more than the epoch before; the optimizer
+    cannot be handed weights, so it starts over. Gradients from all partitions
+    are combined at every iteration. Returns the result row (mode, workers,
+    epochs, train_samples, train_seconds, accuracy) and the records (epoch, rank,
+    examples, mean training loss) of every epoch and shard.
     """
     train, test = split(prepared)
     train_samples = train.count()
     shards = T.epoch_shards(train, workers, range(1, epochs + 1), seed, batch_size)
     features = train.select("image_id", "label", "features")
-    weights = None
     records = []
     start = time.perf_counter()
     for epoch in range(1, epochs + 1):
-        epoch_rows = (shards.filter(F.col("epoch") == epoch).join(features, "image_id")
-                      .repartition(workers, "shard")
-                      .persist(StorageLevel.MEMORY_AND_DISK))
-        examples = epoch_rows.count()
-        fitted = T.train_classifier(epoch_rows, T.HIDDEN, seed=seed, max_iter=iterations_per_epoch,
-                                    initial_weights=weights)
-        weights = fitted.model.weights
-        records.append((epoch, examples, float(fitted.loss_history[-1])))
+        epoch_rows = one_partition_per_shard(
+            shards.filter(F.col("epoch") == epoch).join(features, "image_id"), workers) \
+            .persist(StorageLevel.MEMORY_AND_DISK)
+        fitted = T.train_classifier(epoch_rows, iterations_per_epoch * epoch)
+        scored = T.predict_classes(fitted.model, epoch_rows, keep=["shard"])
+        losses = T.classification_metrics(scored, by=["shard"]).orderBy("shard").collect()
         epoch_rows.unpersist()
-        if echo:
-            print(f"EPOCH epoch={epoch}/{epochs} examples={examples} "
-                  f"mean_loss={records[-1][2]:.6f}", flush=True)
+        for row in losses:
+            records.append((epoch, row["shard"], row["examples"], row["cross_entropy"]))
+            if echo:
+                print(f"EPOCH rank={row['shard']} epoch={epoch}/{epochs} "
+                      f"local_examples={row['examples']} local_loss={row['cross_entropy']:.6f}",
+                      flush=True)
     train_seconds = time.perf_counter() - start
     metrics = T.classification_metrics(T.predict_classes(fitted.model, test)).first()
     result = ("ddp" if workers > 1 else "single", workers, epochs, train_samples,
@@ -125,7 +131,7 @@ def train_digit_classifier_query(spark: SparkSession, tables_dir: str) -> DataFr
     """Result line of the data-parallel training job."""
     prepared = prepared_sets(spark, tables_dir)
     try:
-        result, _ = run_training(spark, prepared)
+        result, _ = run_training(spark, prepared, echo=True)
     finally:
         prepared.unpersist()
     return spark.createDataFrame([result], RESULT_SCHEMA)
