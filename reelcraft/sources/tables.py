@@ -53,6 +53,15 @@ def is_single_file(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isFile())
 
 
+def child_numbers(spark: SparkSession, path: str, prefix: str) -> list[int]:
+    """Numbers N of the entries ``<prefix>N`` in the folder ``path``, in order."""
+    if not path_exists(spark, path):
+        return []
+    hadoop_path, fs = _hadoop_path(spark, path)
+    names = (status.getPath().getName() for status in fs.listStatus(hadoop_path))
+    return sorted(int(n.removeprefix(prefix)) for n in names if re.fullmatch(f"{prefix}[0-9]+", n))
+
+
 def parent_path(path: str) -> str:
     """The folder holding ``path``."""
     return resolve_path(path).rstrip("/").rsplit("/", 1)[0]
