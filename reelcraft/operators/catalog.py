@@ -206,19 +206,20 @@ def distinct_directors_per_year(movies: DataFrame, rsd: float = 0.01,
 def director_genre_profile(movies: DataFrame, min_listings: int = 5,
                            sep: str = "/") -> DataFrame:
     """Per director token with at least ``min_listings`` listings, listings and
-    mean rating per genre token of those listings.
+    mean rating per genre token of those listings. A listing that names a
+    director or a genre twice counts once for it.
 
     Both multi-valued columns are exploded (one row per director and genre
     token pair of a listing) and aggregated once; the director totals come
     from a second partial aggregation and a join sized at run time.
     """
-    pairs = (explode_multivalue(movies, "directors", "director", sep,
-                                keep=["genres", "rating_score"])
-             .select("director", "rating_score",
-                     F.explode(split_literal(F.col("genres"), sep)).alias("genre")))
+    def tokens(column: str):
+        return F.array_distinct(split_literal(F.col(column), sep))
+
+    credits = movies.select("genres", "rating_score", F.explode(tokens("directors")).alias("director"))
+    pairs = credits.select("director", "rating_score", F.explode(tokens("genres")).alias("genre"))
     per_pair = rating_groups(pairs, ["director", "genre"])
-    directors = (explode_multivalue(movies, "directors", "director", sep)
-                 .groupBy("director").agg(F.count(F.lit(1)).alias("director_listings"))
+    directors = (credits.groupBy("director").agg(F.count(F.lit(1)).alias("director_listings"))
                  .filter(F.col("director_listings") >= min_listings))
     return (per_pair.join(directors, "director")
             .orderBy(F.col("director_listings").desc(), "director",

@@ -230,9 +230,9 @@ ORDER BY count DESC, word
 """
 
 DIRECTOR_GENRE_PROFILE_SQL = f"""
-WITH d AS (SELECT unnest(string_split(directors, '/')) AS director, genres, rating_score
+WITH d AS (SELECT unnest(list_distinct(string_split(directors, '/'))) AS director, genres, rating_score
            FROM ({PREPARED_MOVIES_SQL}) p),
-     pairs AS (SELECT director, unnest(string_split(genres, '/')) AS genre, rating_score FROM d),
+     pairs AS (SELECT director, unnest(list_distinct(string_split(genres, '/'))) AS genre, rating_score FROM d),
      totals AS (SELECT director, count(*) AS director_listings FROM d GROUP BY director
                 HAVING count(*) >= 5),
      g AS (SELECT director, genre, count(*) AS movie_count, {_EXACT_MEAN} AS avg_rating
