@@ -3,7 +3,8 @@
 The index stores where each benchmark term stands in the training texts. A
 window of consecutive benchmark words is looked up by its two rarest terms: each
 posting gives the place where the window would start, and only places on which
-both lists agree are compared with the text itself.
+both lists agree are compared with the text itself. For proximity matches the two
+lists need only meet within a few words.
 """
 
 from __future__ import annotations
@@ -17,6 +18,8 @@ from reelcraft.sources.tables import read_table
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _NO_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"  # after lower-casing: all ASCII but 0-9 and a-z
 
+_BOTH_TERMS = "one != other or length = 1"  # a repeated row brings the same posting again
+
 
 def words(text: Column) -> Column:
     """Words of a text with A-Z lower-cased; a null text has none."""
@@ -52,6 +55,23 @@ def positional_index(docs: DataFrame, terms: DataFrame, key: list[str],
             .join(terms, "term"))
 
 
+def _rarest_postings(keyed: DataFrame, benchmark: DataFrame, key: list[str], text_col: str,
+                     window_words: int) -> tuple[DataFrame, DataFrame]:
+    """Windows with their items, and where each one's two rarest terms stand in the texts."""
+    windows = land(benchmark_windows(benchmark, window_words), "benchmark-windows")
+    phrases = windows.groupBy("window", "length", "terms").agg(F.collect_set("item").alias("items"))
+    terms = land(phrases.select(F.explode("terms").alias("term")).distinct(), "benchmark-terms")
+    index = land(positional_index(keyed, terms, key, text_col), "positional-index")
+
+    # The two rarest places of every window, by their terms' counts in all texts.
+    rarity = Window.partitionBy("window").orderBy("n", "offset")
+    anchors = (phrases.select("window", "length", F.posexplode("terms").alias("offset", "term"))
+               .join(index.groupBy("term").agg(F.count("*").alias("n")), "term")
+               .withColumn("rank", F.row_number().over(rarity)).where("rank <= 2")
+               .select("term", "window", "length", "offset"))
+    return phrases, index.join(land(anchors, "rarest-terms"), "term")
+
+
 def benchmark_hits(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
                    text_col: str = "text", window_words: int = 10) -> DataFrame:
     """``docs`` with its benchmark matches; one row per row of ``docs``.
@@ -66,22 +86,11 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id"
     docs = docs.select(*(F.col(f"`{c}`") for c in docs.columns if c not in added))
     key = ["_id", "_text_hash"]
     keyed = docs.withColumns({"_id": F.col(id_col), "_text_hash": F.xxhash64(text_col)})
-    windows = land(benchmark_windows(benchmark, window_words), "benchmark-windows")
-    phrases = windows.groupBy("window", "length", "terms").agg(F.collect_set("item").alias("items"))
-    terms = land(phrases.select(F.explode("terms").alias("term")).distinct(), "benchmark-terms")
-    index = land(positional_index(keyed, terms, key, text_col), "positional-index")
-
-    # The two rarest places of every window, by their terms' counts in all texts.
-    rarity = Window.partitionBy("window").orderBy("n", "offset")
-    anchors = (phrases.select("window", "length", F.posexplode("terms").alias("offset", "term"))
-               .join(index.groupBy("term").agg(F.count("*").alias("n")), "term")
-               .withColumn("rank", F.row_number().over(rarity)).where("rank <= 2")
-               .select("term", "window", "length", "offset"))
-    anchors = land(anchors, "rarest-terms")
-    starts = (index.join(anchors, "term")
+    phrases, postings = _rarest_postings(keyed, benchmark, key, text_col, window_words)
+    starts = (postings
               .groupBy(*key, (F.col("position") - F.col("offset")).alias("start"), "window", "length")
-              .agg(F.count("*").alias("agreeing"))
-              .where(F.col("agreeing") == F.least("length", F.lit(2))))
+              .agg(F.min("offset").alias("one"), F.max("offset").alias("other"))
+              .where(_BOTH_TERMS))
     places = land(starts.join(phrases.select("window", "items"), "window").groupBy(*key).agg(
         F.collect_list(F.struct("start", "length", "window", "items")).alias("_places")), "places")
 
@@ -103,6 +112,45 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id"
             .drop("_found"))
 
 
+def proximity_hits(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
+                   text_col: str = "text", window_words: int = 10,
+                   spare_words: int = 5) -> DataFrame:
+    """``docs`` with the benchmark items that they hold loosely; one row per row of ``docs``.
+
+    An item is held if all words of one of its windows stand, in any order, within
+    a stretch of the window's length and ``spare_words`` more. ``near_items`` lists
+    the items' ids as sorted strings; it is empty for clean and for null texts and
+    replaces a column of that name.
+    """
+    docs = docs.select(*(F.col(f"`{c}`") for c in docs.columns if c != "near_items"))
+    key = ["_id", "_text_hash"]
+    keyed = docs.withColumns({"_id": F.col(id_col), "_text_hash": F.xxhash64(text_col)})
+    phrases, postings = _rarest_postings(keyed, benchmark, key, text_col, window_words)
+    # Region r holds two stretches, r - 1 and r; words less than a stretch apart share a region.
+    stretch = F.col("length") + spare_words
+    number = F.floor(F.col("position") / stretch).cast("int")
+    regions = (postings.withColumn("region", F.explode(F.array(number, number + 1)))
+               .groupBy(*key, "window", "length", "region")
+               .agg(F.min("offset").alias("one"), F.max("offset").alias("other"))
+               .where(_BOTH_TERMS))
+    places = land(regions.join(phrases.select("window", "terms", "items"), "window").groupBy(*key).agg(
+        F.collect_list(F.struct("region", "length", "terms", "items")).alias("_places")), "regions")
+
+    def held(place: Column) -> Column:
+        size = place["length"] + spare_words
+        starts = F.sequence(F.greatest((place["region"] - 2) * size + 1, F.lit(0)),
+                            F.least((place["region"] + 1) * size, F.size("_words")) - 1)
+        return F.exists(starts, lambda start: F.size(F.array_except(
+            place["terms"], F.slice("_words", start + 1, size))) == 0)
+
+    same = [keyed[k].eqNullSafe(places[k]) for k in key]
+    return (keyed.join(places.hint("merge"), same, "left")
+            .withColumn("_words", words(keyed[text_col]))
+            .select(*(docs[f"`{c}`"] for c in docs.columns), F.filter("_places", held).alias("_found"))
+            .withColumn("near_items", _gathered(F.col("_found.items"), "string"))
+            .drop("_found"))
+
+
 def _gathered(lists: Column, kind: str) -> Column:
     """All distinct values of a list of lists in order; null becomes an empty list."""
     return F.coalesce(F.array_sort(F.array_distinct(F.flatten(lists))),

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import random
+
 import numpy as np
 
-from reelcraft.llm.contamination import benchmark_hits
+from reelcraft.llm.contamination import benchmark_hits, proximity_hits
 from reelcraft.llm.components import connected_components
 from reelcraft.llm.embeddings import similar_vectors
 from reelcraft.llm.simhash import fingerprint, fingerprint_links, near_duplicates
@@ -88,3 +90,32 @@ def test_benchmark_passages(spark, stored, odd_docs, no_docs):
     assert len(clean) == odd_docs.count() and not any(r.hits for r in clean)
     assert benchmark_hits(no_docs, benchmark).count() == 0
     assert not any(r.hits for r in benchmark_hits(docs, benchmark.limit(0)).collect())
+
+
+def test_passage_in_a_repeated_row(spark):
+    rows = [(1, "x a b c y"), (1, "x a b c y"), (None, "a b c"), (None, "a b c")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    benchmark = spark.createDataFrame([("q", "a b c")], "item_id string, text string")
+    assert [len(r.hits) for r in benchmark_hits(docs, benchmark).collect()] == [3] * 4
+    assert [r.near_items for r in proximity_hits(docs, benchmark).collect()] == [["q"]] * 4
+
+
+def test_proximity_matches_equal_brute_force(spark, odd_docs, no_docs):
+    draw = random.Random(5)
+    texts = [[draw.choice("abcdefghijkl") for _ in range(draw.randrange(30))] for _ in range(60)]
+    items = [[draw.choice("abcdefghijkl") for _ in range(n)] for n in (1, 2, 4, 5, 6, 7, 9)]
+    docs = spark.createDataFrame([(n, " ".join(t)) for n, t in enumerate(texts)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(n, " ".join(t)) for n, t in enumerate(items)],
+                                      "item_id long, text string")
+
+    def held(text: list[str], item: list[str]) -> bool:
+        size = min(5, len(item))
+        windows = [set(item[i:i + size]) for i in range(len(item) - size + 1)]
+        return any(w <= set(text[s:s + size + 2]) for w in windows for s in range(len(text)))
+
+    found = proximity_hits(docs, benchmark, window_words=5, spare_words=2).collect()
+    assert {r.doc_id: r.near_items for r in found} == {
+        n: [str(i) for i, item in enumerate(items) if held(text, item)] for n, text in enumerate(texts)}
+    assert any(0 < len(r.near_items) < 7 for r in found)
+    assert proximity_hits(odd_docs, benchmark).count() == odd_docs.count()
+    assert proximity_hits(no_docs, benchmark).count() == 0
