@@ -227,6 +227,23 @@ def director_genre_profile(movies: DataFrame, min_listings: int = 5,
             .select("director", "director_listings", "genre", "movie_count", "avg_rating"))
 
 
+def country_genre_share(movies: DataFrame, sep: str = "/") -> DataFrame:
+    """(country, genre, country_listings, listings, genre_share): which part of a
+    country's listings has each genre. A listing counts once for a country and a
+    genre that it repeats; null countries give no rows.
+    """
+    def tokens(column: str):
+        return F.explode(F.array_distinct(split_literal(F.col(column), sep)))
+
+    credits = movies.select("genres", tokens("countries").alias("country"))
+    totals = credits.groupBy("country").agg(F.count(F.lit(1)).alias("country_listings"))
+    pairs = credits.select("country", tokens("genres").alias("genre"))
+    return (pairs.groupBy("country", "genre").agg(F.count(F.lit(1)).alias("listings"))
+            .join(totals, "country")
+            .select("country", "genre", "country_listings", "listings",
+                    (F.col("listings") / F.col("country_listings")).alias("genre_share")))
+
+
 def genre_decade_trend(movies: DataFrame, sep: str = "/") -> DataFrame:
     """(genre, decade, movie_count, avg_rating, change_from_previous): per genre
     token and decade (year truncated to a multiple of 10, floor for negative

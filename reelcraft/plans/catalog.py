@@ -369,6 +369,11 @@ def country_rating_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return q.country_rating(prepare_movies(read_movies(spark, tables_dir)))
 
 
+def country_genre_share_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per production country, the share of its listings in each genre."""
+    return q.country_genre_share(prepare_movies(read_movies(spark, tables_dir)))
+
+
 def genre_year_trend_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Listings and mean rating per genre token and release year."""
     return q.genre_year_trend(prepare_movies(read_movies(spark, tables_dir)))

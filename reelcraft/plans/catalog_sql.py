@@ -204,6 +204,16 @@ GROUP BY country
 ORDER BY avg_rating DESC, movie_count DESC, country
 """
 
+COUNTRY_GENRE_SHARE_SQL = f"""
+WITH c AS (SELECT unnest(list_distinct(string_split(countries, '/'))) AS country, genres
+           FROM ({PREPARED_MOVIES_SQL}) p WHERE countries IS NOT NULL),
+     n AS (SELECT country, count(*) AS country_listings FROM c GROUP BY country),
+     g AS (SELECT country, unnest(list_distinct(string_split(genres, '/'))) AS genre FROM c)
+SELECT g.country, g.genre, n.country_listings, count(*) AS listings,
+       count(*) / n.country_listings AS genre_share
+FROM g JOIN n ON g.country = n.country GROUP BY g.country, g.genre, n.country_listings
+"""
+
 GENRE_YEAR_TREND_SQL = f"""
 SELECT genre, year, count(*) AS movie_count, {_EXACT_MEAN} AS avg_rating
 FROM ({_GENRE_TOKENS}) t GROUP BY genre, year ORDER BY genre, year
