@@ -29,10 +29,11 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The first row of every group of near copies.
 
-    Rows are told apart by their place in the stored table, so repeated and null
-    ids do no harm.
+    Rows are told apart by a number, so repeated and null ids do no harm. The
+    numbers are stored: they depend on how a scan splits the files, which may
+    differ from one scan to the next.
     """
-    numbered = docs.withColumn("_row", F.monotonically_increasing_id())
+    numbered = land(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
     classes = near_duplicates(numbered, id_col="_row", shingle_words=3, max_distance=2)
     copies = land(classes.where(F.col("_row") != F.col("component_id")).select("_row"), "near-copies")
     return numbered.join(copies.hint("merge"), "_row", "left_anti").select(docs.columns)

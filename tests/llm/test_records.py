@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from reelcraft.llm.secrets import MASK, find_secrets, redact_secrets
 from reelcraft.llm.shuffle import communication_matrix, uniform_shuffle
+from reelcraft.llm.simhash import near_duplicates
+from reelcraft.llm.tables import land
 from reelcraft.llm.toxicity import toxicity_column, toxicity_query, train
 from reelcraft.llm.urls import RULES, UrlRule, judge_pages
 from reelcraft.llm.warc import assemble_captures, read_records, write_archives
@@ -94,6 +96,29 @@ def test_credentials_are_masked(stored, odd_docs, no_docs):
     assert redact_secrets(odd_docs, find_secrets(odd_docs)).count() == odd_docs.count()
 
 
+def test_near_copies_go_however_files_are_split(spark, tmp_path, monkeypatch):
+    texts = [" ".join(f"w{i * 50 + j}" for j in range(50)) for i in range(12)]
+    path = str(tmp_path / "docs")
+    for i, text in enumerate(texts):  # files of different sizes: one text, and copies of it in every third
+        spark.createDataFrame([(i, text)] * (1 + i % 3 * 2), "doc_id long, text string").coalesce(1) \
+            .write.mode("append").parquet(path)
+    docs, option = spark.read.parquet(path), "spark.sql.files.openCostInBytes"
+    before = spark.conf.get(option)
+
+    def then_split_anew(*args, **options):
+        classes = land(near_duplicates(*args, **options), "classes")
+        spark.conf.set(option, "1g")  # from now on every file is a partition of its own
+        return classes
+
+    monkeypatch.setattr(corpus_pipeline, "near_duplicates", then_split_anew)
+    try:
+        spark.conf.set(option, "1")
+        kept = corpus_pipeline.drop_near_copies(spark, docs, "").collect()
+    finally:
+        spark.conf.set(option, before)
+    assert sorted(r.doc_id for r in kept) == list(range(12))
+
+
 def test_pipeline_keeps_the_columns(spark, data_root):
     folder = os.path.join(data_root, "sf0.001")
     docs = spark.read.parquet(os.path.join(folder, "documents.parquet"))
