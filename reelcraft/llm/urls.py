@@ -87,7 +87,7 @@ def spread(seeds: DataFrame, links: DataFrame, damping: float = 0.85,
     ``seeds`` is ``(kind, host, score)`` and ``links`` is ``(kind, source, target,
     weight)``. Each step moves only the mass that arrived in the step before, and
     it ends when less than ``tolerance`` of the seeds' mass is on the move. Mass
-    on a host without links stays there.
+    on a host without links to follow stays there, all of it.
     """
     total = links.groupBy("kind", "source").agg(F.sum("weight").alias("total"))
     links = land(links.join(total, ["kind", "source"]).select(
@@ -105,8 +105,10 @@ def spread(seeds: DataFrame, links: DataFrame, damping: float = 0.85,
         stored = land(reduce(DataFrame.unionByName, steps[1:]), "spread")
         arrived.append(stored)
         moving = stored.where(F.col("step") == _STEPS)
+    left = links.select("kind", "host").distinct().withColumn("stays", F.lit(1 - damping))
     return (reduce(DataFrame.unionByName, arrived).groupBy("kind", "host")
-            .agg(((1 - damping) * F.sum("score")).alias("score")))
+            .agg(F.sum("score").alias("score")).join(left, ["kind", "host"], "left")
+            .select("kind", "host", (F.col("score") * F.coalesce("stays", F.lit(1.0))).alias("score")))
 
 
 def judge_pages(pages: DataFrame, rules: list[UrlRule], threshold: float = 1.0) -> DataFrame:

@@ -67,9 +67,19 @@ def test_url_verdicts(stored):
         3: ("x.net", "/a", "net/", "block"), 4: ("", "", None, "allow"), 5: ("", "", None, "allow"),
         6: ("friend.com", "/", None, "allow"), 7: ("farm.com", "/", None, "block"),
         8: ("alone.com", "", None, "allow"), 9: ("notexample.com", "/de/", None, "allow")}
+    # Most of the distrust in x.net moves on to farm.com, which links there.
+    blocked = judge_pages(pages, RULES).where("verdict = 'block'").collect()
+    assert sorted(r.page_id for r in blocked) == [3, 7]
     assert judge_pages(pages.limit(0), [UrlRule("a", "/", "block")]).count() == 0
 
 
+def test_host_without_links_keeps_its_distrust(stored):
+    urls = ["http://a.com/de/1", "http://a.com/de/2", "http://a.com/x", *(f"http://b{i}.com/" for i in range(7))]
+    pages = stored([(i, url, None) for i, url in enumerate(urls)], "page_id long, url string, html string")
+    blocked = judge_pages(pages, [UrlRule("a.com", "/de/", "block")]).where("verdict = 'block'")
+    assert sorted(r.page_id for r in blocked.collect()) == [0, 1, 2]
+
+
 def test_held_out_toxicity(spark, data_root, odd_docs, no_docs):
     folder = os.path.join(data_root, "sf0.1")
     labels = spark.read.parquet(os.path.join(folder, "labels.parquet"))
