@@ -1,16 +1,18 @@
 """Credentials in texts: broad candidates, thinned out by a random forest.
 
 Every long run of key-like characters is a candidate, so nothing is missed for
-having an unknown format, and most candidates are ordinary words, numbers or
-names. A random forest removes them. It looks at a candidate's length, at how its
-characters follow each other, at how much of it common words cover, at the path
-it was found in and at the neighbouring words, and learns from labelled findings.
+having an unknown format, and most candidates are ordinary words, numbers or names. A random forest
+removes them. It looks at a candidate's length, at how its characters follow each
+other, at how much of it common words cover, at the path it was found in and at
+the neighbouring words, and learns from labelled findings and generated examples.
 """
 
 from __future__ import annotations
 
 import math
+import random
 import re
+import string
 import zlib
 from collections import Counter
 from collections.abc import Iterator
@@ -27,7 +29,8 @@ from reelcraft.sources.tables import read_table
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
 MASK = "[SECRET]"
 _CONTEXT = 40  # characters before and after a candidate that are looked at
-_CREDENTIAL_NAMES = r"(?i)(password|passwd|secret|token|api_?key|access_?key|auth)\W{1,4}$"
+_NAMES = ("password", "passwd", "secret", "token", "api_?key", "access_?key", "auth")
+_CREDENTIAL_NAMES = rf"(?i)({'|'.join(_NAMES)})\W{{1,4}}$"
 # Shapes that issuers fix: AWS access keys, GitHub, GitLab and Slack tokens, JSON web tokens.
 _ISSUED = (r"^((AKIA|ASIA)[A-Z2-7]{16}|gh[pousr]_[A-Za-z0-9]{36}|glpat-[A-Za-z0-9_-]{20}"
            r"|xox[abprs]-[A-Za-z0-9-]{10,}|eyJ[A-Za-z0-9_-]{10,})$")
@@ -74,7 +77,7 @@ class CandidateFeatures:
         surprise = [self.surprise.get(low[i:i + 2], 8.0) for i in range(size - 1)]
         near = re.findall(r"\w+", before)[-1:] + re.findall(r"\w+", after)[:1]
         last = near[0].lower() if near and re.search(r"\w", before) else ""
-        return [size, sum(surprise) / (size - 1), sum(a != b for a, b in zip(kinds, kinds[1:])) / size,
+        return [size, sum(surprise) / max(1, size - 1), sum(a != b for a, b in zip(kinds, kinds[1:])) / size,
                 *(kinds.count(k) / size for k in "dulo"), len(set(value)) / size, self.coverage(low),
                 path.count("/"), float(bool(re.search("(?i)test|example|sample|doc", path))),
                 zlib.crc32(path.encode()) % 16, zlib.crc32(last.encode()) % 64,
@@ -94,12 +97,11 @@ def find_candidates(docs: DataFrame, words: dict[str, int], text_col: str = "tex
             rows = []
             for text, path in zip(texts.fillna(""), paths.fillna("")):
                 rows.append([])
-                for found in CANDIDATE.finditer(text):
-                    start, end = found.span()
+                for start, end in (found.span() for found in CANDIDATE.finditer(text)):
+                    value = text[start:end]
                     before, after = text[max(0, start - _CONTEXT):start], text[end:end + _CONTEXT]
-                    rows[-1].append({"start": start, "end": end, "value": found[0], "before": before,
-                                     "after": after,
-                                     "features": describe(found[0], before, after, path)})
+                    rows[-1].append({"start": start, "end": end, "value": value, "before": before,
+                                     "after": after, "features": describe(value, before, after, path)})
             yield pd.Series(rows)
 
     keep = [F.col(f"`{c}`") for c in docs.columns if c not in (text_col, "finding")]
@@ -110,27 +112,56 @@ def find_candidates(docs: DataFrame, words: dict[str, int], text_col: str = "tex
 def label_by_format(findings: DataFrame) -> DataFrame:
     """``(features, label)`` of the findings whose form settles what they are.
 
-    1: a shape that an issuer fixes, or letters and digits assigned to a
-    credential's name. 0: letters alone or digits alone without such a name.
+    1: a shape that an issuer fixes, or a long run of letters and digits assigned
+    to a credential's name. 0: letters alone or digits alone without such a name.
     Other findings are left out. Reviewed findings serve as well or better.
     """
     value, named = F.col("finding.value"), F.col("finding.before").rlike(_CREDENTIAL_NAMES)
-    mixed = value.rlike("[0-9]") & value.rlike("[A-Za-z]")
+    mixed = value.rlike(f"^{CANDIDATE.pattern}$") & value.rlike("[0-9]") & value.rlike("[A-Za-z]")
     label = (F.when(value.rlike(_ISSUED) | named & mixed, 1.0)
              .when(~named & value.rlike("^([A-Za-z]+|[0-9]+)$"), 0.0))
     return findings.select("finding.features", label.alias("label")).where("label is not null")
 
 
-def fit_forest(labelled: DataFrame, max_findings: int = 20_000) -> RandomForestClassificationModel | None:
-    """A forest fitted to ``(features, label)``; None when only one label occurs.
+def generated_examples(describe: CandidateFeatures, places: list[tuple[str, str, str]],
+                       pairs: int = 500, seed: int = 7) -> list[tuple[list[float], float]]:
+    """``(features, label)`` of random keys and passwords (1) and of words and numbers (0).
+
+    Both stand in the same ``places`` (text before, text after, path), half of them
+    assigned to a credential's name, so that only the values tell them apart. With
+    them a forest knows both sides even where texts hold no credential at all.
+    """
+    rng, words = random.Random(seed), sorted(describe.words)
+    alphabets = ["0123456789abcdef", string.ascii_letters + string.digits]
+    typed = string.ascii_letters + string.digits + "!#$%&*+-.:?@^_~"
+    examples = []
+    for i in range(pairs):
+        before, after, path = rng.choice(places)
+        number = "".join(rng.choices(string.digits, k=rng.randint(16, 20)))
+        harmless = "".join(rng.choices(words, k=rng.randint(4, 8))) if words and i % 4 else number
+        key = "".join(rng.choices(rng.choice(alphabets), k=rng.choice((20, 32, 40, 64))))
+        if i % 2:
+            before += rng.choice(_NAMES).replace("?", "") + rng.choice((' = "', '="', ": ", "="))
+            if words:
+                harmless = rng.choice(("", " ", "_")).join(rng.choices(words, k=rng.randint(1, 4)))
+            word = rng.choice(words or ["key"]).capitalize().translate(str.maketrans("aeios", "43105"))
+            key = rng.choice((key, "".join(rng.choices(typed, k=rng.randint(8, 20))),
+                              word + rng.choice("!#$%&*-.?@_") + str(rng.randint(0, 9999))))
+        examples += [([float(number) for number in describe(value, before, after, path)], label)
+                     for value, label in ((key, 1.0), (harmless, 0.0))]
+    return examples
+
+
+def fit_forest(labelled: DataFrame, examples: list[tuple[list[float], float]],
+               max_findings: int = 20_000) -> RandomForestClassificationModel:
+    """A forest fitted to ``(features, label)`` and to ``examples``, which hold both labels.
 
     At most ``max_findings`` of either label are used, chosen by a hash.
     """
-    chosen = [labelled.where(F.col("label") == label).orderBy(F.xxhash64("features"))
-              .limit(max_findings) for label in (0.0, 1.0)]
-    sample = land(chosen[0].unionByName(chosen[1]), "labelled-findings")
-    if sample.select("label").distinct().count() < 2:
-        return None
+    chosen = [labelled.select("features", "label").where(F.col("label") == label)
+              .orderBy(F.xxhash64("features")).limit(max_findings) for label in (0.0, 1.0)]
+    generated = labelled.sparkSession.createDataFrame(examples, "features array<double>, label double")
+    sample = land(chosen[0].unionByName(chosen[1]).unionByName(generated), "labelled-findings")
     return RandomForestClassifier(numTrees=30, maxDepth=8, seed=7, maxBins=64).fit(
         sample.select(array_to_vector("features").alias("features"), "label"))
 
@@ -141,18 +172,20 @@ def find_secrets(docs: DataFrame, labelled: DataFrame | None = None, id_col: str
 
     ``labelled`` holds ``(features, label)`` of findings; without it the findings
     in ``docs`` whose form is conclusive are used. ``text_hash`` tells apart rows
-    that repeat an id. Null and empty texts have no findings, a null path counts
-    as empty, and when the labels are all alike each finding keeps that label's
-    side: without counter-examples nothing is removed. Other columns are not read.
+    that repeat an id. Null and empty texts have no findings and a null path counts
+    as empty. Other columns are not read.
     """
     texts = docs.select(F.col(id_col), F.xxhash64(text_col).alias("text_hash"),
                         F.col(path_col).alias("_path"), F.col(text_col).alias("_text"))
-    found = land(find_candidates(texts, common_words(texts, "_text"), "_text", "_path"), "candidates")
-    model = fit_forest(labelled if labelled is not None else label_by_format(found))
+    words = common_words(texts, "_text")
+    found = land(find_candidates(texts, words, "_text", "_path"), "candidates")
+    places = [(row["before"], row["after"], row["path"] or "") for row in found.select(
+        "finding.before", "finding.after", F.col("_path").cast("string").alias("path"))
+        .orderBy(F.xxhash64("before", "after", "path")).limit(200).collect()]
+    model = fit_forest(labelled if labelled is not None else label_by_format(found),
+                       generated_examples(CandidateFeatures(words), places or [("", "", "")]))
     spans = found.select(id_col, "text_hash", "finding.start", "finding.end", "finding.value",
                          array_to_vector("finding.features").alias("features"))
-    if model is None:
-        return spans.drop("features").withColumn("score", F.lit(1.0))
     scored = model.transform(spans).withColumn("score", vector_to_array("probability")[1])
     return scored.where(F.col("score") >= threshold).select(
         id_col, "text_hash", "start", "end", "value", "score")
@@ -165,9 +198,12 @@ def masked_text(text: str, spans: str) -> Column:
         def mask(text: str | None, found: list | None) -> str | None:
             if text is None or found is None:
                 return text
-            for span in sorted(found, key=lambda s: -s["start"]):
-                text = text[:span["start"]] + MASK + text[span["end"]:]
-            return text
+            parts, done = [], 0
+            for span in sorted(found, key=lambda s: s["start"]):
+                if span["start"] >= done:
+                    parts += [text[done:span["start"]], MASK]
+                done = max(done, span["end"])
+            return "".join(parts) + text[done:]
         return pd.Series([mask(*row) for row in zip(texts, spans)], dtype=object)
     return masked(F.col(text), F.col(spans))
 

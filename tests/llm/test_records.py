@@ -106,6 +106,12 @@ def test_credentials_are_masked(stored, odd_docs, no_docs):
     assert redact_secrets(odd_docs, find_secrets(odd_docs)).count() == odd_docs.count()
 
 
+def test_long_words_are_no_credentials(stored):
+    words = ["denerunglichlich", "internationalisation", "notwithstandingly", "4151891120517744"]
+    docs = stored([(i, f"the {words[i % 4]} of and {words[i % 3]} by", None, "src", 0) for i in range(40)])
+    assert find_secrets(docs).count() == 0
+
+
 def test_near_copies_go_however_files_are_split(spark, tmp_path, monkeypatch):
     texts = [" ".join(f"w{i * 50 + j}" for j in range(50)) for i in range(12)]
     path = str(tmp_path / "docs")
