@@ -1,7 +1,8 @@
 """Credentials in texts: broad candidates, thinned out by a random forest.
 
-Every long run of key-like characters is a candidate, so nothing is missed for
-having an unknown format, and most candidates are ordinary words, numbers or names. A random forest
+Every long run of key-like characters is a candidate, and so is every value
+assigned to a credential's name, so nothing is missed for having an unknown
+format, and most candidates are ordinary words, numbers or names. A random forest
 removes them. It looks at a candidate's length, at how its characters follow each
 other, at how much of it common words cover, at the path it was found in and at
 the neighbouring words, and learns from labelled findings and generated examples.
@@ -31,6 +32,10 @@ MASK = "[SECRET]"
 _CONTEXT = 40  # characters before and after a candidate that are looked at
 _NAMES = ("password", "passwd", "secret", "token", "api_?key", "access_?key", "auth")
 _CREDENTIAL_NAMES = rf"(?i)({'|'.join(_NAMES)})\W{{1,4}}$"
+# The value is only looked at, not passed, so that assignments inside it are found as well.
+ASSIGNED = re.compile(rf"""(?i)(?:{'|'.join(_NAMES)})["'\]]{{0,2}}\s{{0,4}}[:=]{{1,3}}+>?\s{{0,4}}"""
+                      rf"""(?!["']?{re.escape(MASK)})"""
+                      r"""(?="((?:[^"\\\n]|\\.)+)"|'((?:[^'\\\n]|\\.)+)'|["'`]?([^\s"'`]\S*))""")
 # Shapes that issuers fix: AWS access keys, GitHub, GitLab and Slack tokens, JSON web tokens.
 _ISSUED = (r"^((AKIA|ASIA)[A-Z2-7]{16}|gh[pousr]_[A-Za-z0-9]{36}|glpat-[A-Za-z0-9_-]{20}"
            r"|xox[abprs]-[A-Za-z0-9-]{10,}|eyJ[A-Za-z0-9_-]{10,})$")
@@ -49,6 +54,21 @@ def common_words(docs: DataFrame, text_col: str = "text", share: float = 0.005)
     return {row["word"]: row["n"] for row in words.where(F.col("n") >= least).collect()}
 
 
+def candidate_spans(text: str) -> list[tuple[int, int]]:
+    """Start and end of every candidate: long runs, and values assigned to a credential's name.
+
+    A value without quotes ends at white space, less closing punctuation.
+    """
+    spans = {found.span() for found in CANDIDATE.finditer(text)}
+    for found in ASSIGNED.finditer(text):
+        start, end = found.span(found.lastindex)
+        if found.lastindex == 3:
+            end = start + len(found[3].rstrip("\"'`.,;)]}>"))
+        if start < end:
+            spans.add((start, end))
+    return sorted(spans)
+
+
 class CandidateFeatures:
     """Numbers that describe a candidate and its surroundings."""
 
@@ -97,7 +117,7 @@ def find_candidates(docs: DataFrame, words: dict[str, int], text_col: str = "tex
             rows = []
             for text, path in zip(texts.fillna(""), paths.fillna("")):
                 rows.append([])
-                for start, end in (found.span() for found in CANDIDATE.finditer(text)):
+                for start, end in candidate_spans(text):
                     value = text[start:end]
                     before, after = text[max(0, start - _CONTEXT):start], text[end:end + _CONTEXT]
                     rows[-1].append({"start": start, "end": end, "value": value, "before": before,
@@ -166,6 +186,18 @@ def fit_forest(labelled: DataFrame, examples: list[tuple[list[float], float]],
         sample.select(array_to_vector("features").alias("features"), "label"))
 
 
+def outermost(found: DataFrame, id_col: str) -> DataFrame:
+    """``found`` without credentials that lie inside another one of the same text."""
+    # Long runs do not overlap: whatever holds another finding has other characters too.
+    outer = found.where(~F.col("value").rlike(f"^{CANDIDATE.pattern}$")).select(
+        F.col(id_col).alias("_id"), F.col("text_hash").alias("_hash"), F.col("start").alias("_start"),
+        F.col("end").alias("_end")).distinct()
+    inside = (F.col(id_col).eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash"))
+              & (F.col("start") >= F.col("_start")) & (F.col("end") <= F.col("_end"))
+              & (F.col("end") - F.col("start") < F.col("_end") - F.col("_start")))
+    return found.join(outer, inside, "left_anti")
+
+
 def find_secrets(docs: DataFrame, labelled: DataFrame | None = None, id_col: str = "doc_id",
                  text_col: str = "text", path_col: str = "source", threshold: float = 0.5) -> DataFrame:
     """``(id_col, text_hash, start, end, value, score)`` of every credential found.
@@ -187,8 +219,8 @@ def find_secrets(docs: DataFrame, labelled: DataFrame | None = None, id_col: str
     spans = found.select(id_col, "text_hash", "finding.start", "finding.end", "finding.value",
                          array_to_vector("finding.features").alias("features"))
     scored = model.transform(spans).withColumn("score", vector_to_array("probability")[1])
-    return scored.where(F.col("score") >= threshold).select(
-        id_col, "text_hash", "start", "end", "value", "score")
+    return outermost(land(scored.where(F.col("score") >= threshold).select(
+        id_col, "text_hash", "start", "end", "value", "score"), "secrets"), id_col)
 
 
 def masked_text(text: str, spans: str) -> Column:

@@ -112,6 +112,17 @@ def test_long_words_are_no_credentials(stored):
     assert find_secrets(docs).count() == 0
 
 
+def test_short_passwords_are_masked_whole(stored):
+    # The passwords are made up for this test.
+    texts = ['password = "Tr0ub4dor&3" and more', "use passwd: x7$Kq!9z, then go", "the password: required here",
+             'auth: "use token=Tr0ub4dor&3 now"', 'api_key="abcdefghij0123456789$x"', 'password = "[SECRET]"']
+    docs = stored([(i, text, None, "src", 0) for i, text in enumerate(texts)])
+    masked = {r.doc_id: r.text for r in redact_secrets(docs, find_secrets(docs)).collect()}
+    assert masked[0] == f'password = "{MASK}" and more' and masked[1] == f"use passwd: {MASK}, then go"
+    assert masked[2] == texts[2] and "Tr0ub4dor" not in masked[3]
+    assert masked[4] == f'api_key="{MASK}"' and masked[5] == texts[5]
+
+
 def test_near_copies_go_however_files_are_split(spark, tmp_path, monkeypatch):
     texts = [" ".join(f"w{i * 50 + j}" for j in range(50)) for i in range(12)]
     path = str(tmp_path / "docs")
