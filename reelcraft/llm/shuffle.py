@@ -22,6 +22,36 @@ from pyspark.sql.types import IntegerType, LongType, StructType
 from reelcraft.sources.tables import read_table
 
 PIECE_ROWS = 1 << 15  # rows of a shard that one task puts in order, on average
+NUMPY_LIMIT = 10**9  # numpy draws from fewer items only
+
+
+def _draw(rng: np.random.Generator, good: int, bad: int, taken: int) -> int:
+    """How many of ``taken`` items, drawn without putting back, are among the ``good`` ones.
+
+    The probabilities follow from their ratios, over all counts within 12 standard
+    deviations and 50 of the mean; what lies beyond is too rare for a double to tell.
+    """
+    total = good + bad
+    mean = taken * good / max(1, total)
+    reach = 50 + 12 * (mean * (bad / max(1, total)) * ((total - taken) / max(1, total - 1))) ** 0.5
+    least = max(0, taken - bad, int(mean - reach))
+    k = np.arange(least, min(good, taken, int(mean + reach)), dtype=np.float64)
+    ratios = np.log((good - k) / (k + 1)) + np.log((taken - k) / (bad - taken + k + 1))
+    chance = np.concatenate([[0.0], np.cumsum(ratios)])
+    chance = np.cumsum(np.exp(chance - chance.max()))
+    return least + int(np.searchsorted(chance, rng.random() * chance[-1], side="right"))
+
+
+def _draw_row(rng: np.random.Generator, room: np.ndarray, count: int) -> np.ndarray:
+    """How many of ``count`` rows go to each shard, given the shards' free places."""
+    if room.sum() < NUMPY_LIMIT:
+        return rng.multivariate_hypergeometric(room, count, method="marginals")
+    row, rest = np.zeros(len(room), np.int64), int(room.sum())
+    for shard, free in enumerate(room.tolist()):
+        rest -= free
+        row[shard] = _draw(rng, free, rest, count)
+        count -= int(row[shard])
+    return row
 
 
 def communication_matrix(counts: list[int], shards: int, seed: int) -> np.ndarray:
@@ -31,7 +61,7 @@ def communication_matrix(counts: list[int], shards: int, seed: int) -> np.ndarra
     room[rng.permutation(shards)[:total % shards]] += 1
     matrix = np.zeros((len(counts), shards), np.int64)
     for i, count in enumerate(counts):
-        matrix[i] = rng.multivariate_hypergeometric(room, count, method="marginals")
+        matrix[i] = _draw_row(rng, room, count)
         room = room - matrix[i]
     return matrix
 

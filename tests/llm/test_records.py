@@ -5,9 +5,11 @@ from __future__ import annotations
 import os
 from collections import Counter
 
+import numpy as np
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from reelcraft.llm import shuffle
 from reelcraft.llm.secrets import MASK, find_secrets, redact_secrets
 from reelcraft.llm.shuffle import communication_matrix, uniform_shuffle
 from reelcraft.llm.simhash import near_duplicates
@@ -32,6 +34,17 @@ def test_shuffle_keeps_rows_and_sizes(odd_docs, no_docs, spark, tmp_path):
     assert matrix.sum(axis=1).tolist() == [5, 0, 12] and sorted(matrix.sum(axis=0)) == [4, 4, 4, 5]
 
 
+def test_shuffle_matrix_of_billions_of_rows(monkeypatch):
+    counts = [1_500_000_000, 0, 7, 2_500_000_000]
+    matrix = communication_matrix(counts, 3, seed=0)
+    assert matrix.sum(axis=1).tolist() == counts and np.ptp(matrix.sum(axis=0)) == 1 and matrix.min() >= 0
+    assert abs(matrix[0] - 500_000_000).max() < 200_000
+    # With room for 4 and 4, 3 rows split 0:3 to 3:0 with the chances 4, 24, 24 and 4 in 56.
+    monkeypatch.setattr(shuffle, "NUMPY_LIMIT", 0)
+    drawn = Counter(int(communication_matrix([3, 5], 2, seed)[0, 0]) for seed in range(5600))
+    assert all(abs(drawn[k] - n) < 5 * n ** 0.5 for k, n in enumerate((400, 2400, 2400, 400)))
+
+
 def test_archives_round_trip(stored, spark, scratch):
     big = "<p>é\r\n\r\nWARC/1.1</p>" * 100
     pages = stored([(1, "http://a/", big), (5, None, big), (3, "http://b/\r\nx", big), (2, "http://a/", "small"),
