@@ -171,7 +171,8 @@ def run_analysis(raw: DataFrame, director_limit: int = 20, show: int = 0,
     """Prepare, cache and run the five analytical queries; return (query, rows, seconds).
 
     Each query is run to completion (a ``noop`` write of the whole result);
-    the row count is observed during that same run.
+    the row count is observed during that same run. With ``echo`` its first
+    ``show`` rows and its time are printed; the rows are kept from that run too.
     """
     prepared = prepare_movies(raw).select(*[c for c in ANALYSIS_COLUMNS if c in raw.columns])
     prepared = prepared.persist(StorageLevel.MEMORY_AND_DISK)
@@ -181,6 +182,8 @@ def run_analysis(raw: DataFrame, director_limit: int = 20, show: int = 0,
         for name, fn in ANALYSIS_QUERIES.items():
             start = time.perf_counter()
             result = fn(prepared, n=director_limit) if name == "director_top_n" else fn(prepared)
+            if echo and show:
+                result = result.persist(StorageLevel.MEMORY_AND_DISK)
             obs = Observation(name)
             result.observe(obs, F.count(F.lit(1)).alias("rows")).write.format("noop") \
                 .mode("overwrite").save()
@@ -189,6 +192,7 @@ def run_analysis(raw: DataFrame, director_limit: int = 20, show: int = 0,
             if echo:
                 if show:
                     result.show(show, truncate=False)
+                    result.unpersist()
                 print(f"TIMING query={name} seconds={seconds:.6f}", flush=True)
         return timings
     finally:
@@ -391,8 +395,9 @@ ANALYZE_SCHEMA = "query string, result_rows bigint, seconds double"
 
 
 def analyze_catalog_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Whole analysis job over the stored listings: one row per query with its time."""
-    timings = run_analysis(read_movies(spark, tables_dir))
+    """Whole analysis job over the stored listings: prints the first 20 rows of each
+    query's result; one row per query with its time."""
+    timings = run_analysis(read_movies(spark, tables_dir), show=20, echo=True)
     return spark.createDataFrame(timings, ANALYZE_SCHEMA)
 
 
