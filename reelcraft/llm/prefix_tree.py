@@ -33,19 +33,21 @@ def conversation_steps(turns: DataFrame, ids: DataFrame, id_col: str, turn_col:
     A node's key combines the hashes of all turns so far with their places, so equal
     openings have equal keys.
     """
+    role, text = (F.coalesce(name, F.lit("")) for name in (role_col, text_col))
     turns = turns.where(F.col(id_col).isNotNull()).select(
-        F.col(id_col).alias("conv"), F.col(turn_col).alias("turn"),
-        F.coalesce(role_col, F.lit("")).alias("role"), F.coalesce(text_col, F.lit("")).alias("text"))
-    order = Window.partitionBy("conv").orderBy("turn", "role", "text")
+        F.col(id_col).alias("conv"), F.col(turn_col).alias("turn"), role.alias("role"),
+        *(F.xxhash64(F.lit(seed), role, text).alias(f"t{seed}") for seed in (1, 2)),
+        F.octet_length(text).cast("long").alias("bytes"))
+    order = Window.partitionBy("conv").orderBy("turn", "role", "t1", "t2")
     placed = (turns.withColumn("depth", F.row_number().over(order))
               .withColumn("left", F.count("*").over(Window.partitionBy("conv")) - F.col("depth") + 1)
-              .withColumns({f"h{seed}": F.xxhash64(F.lit(seed), "depth", "role", "text") for seed in (1, 2)})
+              .withColumns({f"h{n}": F.xxhash64("depth", f"t{n}") for n in (1, 2)})
               .withColumns({f"k{n}": F.bit_xor(f"h{n}").over(order.rowsBetween(Window.unboundedPreceding, 0))
                             for n in (1, 2)}))
     steps = land(placed.select(
         "conv", "depth", F.struct("k1", "k2").alias("node"),
         F.struct(*(F.col(f"k{n}").bitwiseXOR(F.col(f"h{n}")).alias(f"k{n}") for n in (1, 2))).alias("up"),
-        "left", F.octet_length("text").cast("long").alias("bytes")), "conversation-steps")
+        "left", "bytes"), "conversation-steps")
     root = F.struct(F.lit(0).cast("long").alias("k1"), F.lit(0).cast("long").alias("k2"))
     starts = (ids.select(F.col(id_col).alias("conv")).dropna().distinct()
               .join(steps.where("depth = 1").select("conv", "left"), "conv", "left")
@@ -174,8 +176,8 @@ def prefix_tree(turns: DataFrame, ids: DataFrame | None = None, task_nodes: int
     when every shared turn is processed once. ``ends_sha256`` is the digest of the ids
     of the conversations that end at the node, in order and joined by commas.
 
-    Turns are ordered by ``turn_col`` (null first), then role and text; repeated turns
-    stay. Null roles and texts are empty; turns without a conversation are left out.
+    Turns are ordered by ``turn_col`` (null first), then by role and a hash of the text;
+    repeated turns stay. Null roles and texts are empty; turns without a conversation are left out.
     ``ids`` may list conversations that have no turns: they end at the root. Without
     conversations there are no nodes. Other columns are not read.
     """

@@ -18,11 +18,13 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelcraft.llm.tables import land
 from reelcraft.sources.tables import read_table
 
 BITS = 20  # features are hashed to 2**BITS weights
 STEMS = (4, 5, 6)  # lengths in bytes of the word openings that count as features
-SHARD_EXAMPLES = 5_000  # labelled texts that one task learns from
+SHARD_EXAMPLES = 5_000  # labelled texts that one task learns from, at most
+SHARD_BYTES = 64 << 20  # and their bytes, on average
 _PIECE = 1 << 20  # bytes whose features are computed at a time
 
 _WORD_BYTE = np.zeros(256, bool)
@@ -38,21 +40,20 @@ def _powers(length: int) -> tuple[np.ndarray, np.ndarray]:
                  for base in (_BASE, inverse))
 
 
-def hashed_features(texts: list[str], bits: int = BITS) -> tuple[np.ndarray, np.ndarray]:
-    """Text number and hashed feature of every feature occurrence in ``texts``."""
-    encoded = [t.lower().encode() for t in texts]
-    found, start = [], 0
-    while start < len(encoded):
-        end, size = start + 1, len(encoded[start])
-        while end < len(encoded) and size + len(encoded[end]) < _PIECE:
-            size += len(encoded[end]) + 1
-            end += 1
-        text, feature = _piece_features(encoded[start:end], bits)
-        found.append((text + start, feature))
-        start = end
-    if not found:
-        return np.empty(0, np.int64), np.empty(0, np.int64)
-    return tuple(np.concatenate(side) for side in zip(*found))
+def hashed_features(texts: list[str], bits: int = BITS) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Hashed features of whole texts, about a megabyte of texts at a time.
+
+    Yields the number of the first text of a piece and, for every feature occurrence
+    in the piece, the text counted from there and the feature.
+    """
+    start = 0
+    while start < len(texts):
+        piece, size = [], 0
+        while start + len(piece) < len(texts) and (not piece or size < _PIECE):
+            piece.append(texts[start + len(piece)].lower().encode())
+            size += len(piece[-1]) + 1
+        yield start, *_piece_features(piece, bits)
+        start += len(piece)
 
 
 def _piece_features(texts: list[bytes], bits: int) -> tuple[np.ndarray, np.ndarray]:
@@ -96,10 +97,12 @@ class ToxicityModel:
         """Probability that each text is toxic. Repeats of a feature count once."""
         weight = np.zeros(1 << self.bits)
         weight[self.features] = self.weights
-        text, feature = hashed_features(texts, self.bits)
-        used = weight[feature] != 0
-        once = np.unique((text[used] << self.bits) | feature[used])
-        total = np.bincount(once >> self.bits, weight[once & ((1 << self.bits) - 1)], len(texts))
+        total = np.zeros(len(texts))
+        for start, text, feature in hashed_features(texts, self.bits):
+            used = weight[feature] != 0
+            once = np.unique((text[used] << self.bits) | feature[used])
+            sums = np.bincount(once >> self.bits, weight[once & ((1 << self.bits) - 1)])
+            total[start:start + len(sums)] = sums
         return 1 / (1 + np.exp(-(total + self.bias).clip(-500, 500)))
 
 
@@ -108,7 +111,7 @@ def ftrl(texts: list[str], labels: np.ndarray, bits: int = BITS, epochs: int = 6
          l2: float = 0.1) -> ToxicityModel:
     """Fit one model to ``texts`` in the order given; ``labels`` are 0 or 1."""
     z, n = np.zeros((1 << bits) + 1), np.zeros((1 << bits) + 1)
-    rows = [np.unique(hashed_features([text], bits)[1]).astype(np.int32) for text in texts]
+    rows = [np.unique(feature).astype(np.int32) for text in texts for _, _, feature in hashed_features([text], bits)]
 
     def weights(at: np.ndarray | slice) -> np.ndarray:
         shrunk = np.sign(z[at]) * np.maximum(np.abs(z[at]) - l1, 0)
@@ -131,20 +134,20 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     """Fit a model to the labelled texts.
 
     At most ``max_examples`` labelled ids are used, chosen by a hash of the id.
-    Tasks learn from about ``SHARD_EXAMPLES`` texts each and their weights are
-    averaged. An id with several labels counts as toxic if one of them says so;
+    Tasks learn from about ``SHARD_EXAMPLES`` texts or ``SHARD_BYTES`` each and their
+    weights are averaged. An id with several labels counts as toxic if one of them says so;
     null ids and labels are not used. Without examples every text scores 0.5.
     """
     sample = (labels.select(F.col(id_col).alias("_id"), F.col(label_col).alias("_label")).dropna()
               .groupBy("_id").agg(F.max("_label").cast("int").alias("_label"))
               .orderBy(F.xxhash64("_id"), "_id").limit(max_examples))
-    shards = -(-sample.count() // SHARD_EXAMPLES)
-    if not shards:
+    examples = land(docs.select(F.col(id_col).alias("_id"), F.coalesce(text_col, F.lit("")).alias("_text"))
+                    .join(F.broadcast(sample), "_id"), "labelled-texts")
+    count, size = examples.agg(F.count("*"), F.sum(F.octet_length("_text"))).first()
+    if not count:
         return ToxicityModel(np.empty(0, np.int64), np.empty(0), 0.0)
-    examples = (docs.select(F.col(id_col).alias("_id"), F.coalesce(text_col, F.lit("")).alias("_text"))
-                .join(F.broadcast(sample), "_id")
-                .select("_id", "_text", "_label",
-                        F.pmod(F.xxhash64(F.lit(1), "_id"), F.lit(shards)).alias("_shard")))
+    shards = max(-(-count // SHARD_EXAMPLES), -(-size // SHARD_BYTES))
+    examples = examples.withColumn("_shard", F.pmod(F.xxhash64(F.lit(1), "_id"), F.lit(shards)))
 
     def fit(examples: pd.DataFrame) -> pd.DataFrame:
         examples = examples.sort_values(["_id", "_text"]).sample(frac=1, random_state=0)
