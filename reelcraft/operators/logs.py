@@ -12,32 +12,27 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_WHOLE, _DECIMAL = "[0-9]+", r"[0-9]+\.[0-9]+"
+from reelcraft.functions.tokens import WHITESPACE_CLASS
 
+# Result line of a training run: mode, worker count, seconds and accuracy. The two
+# measurements need a decimal point. (?s) keeps Unicode line ends inside the line.
+RESULT_PATTERN = (r"(?s)RESULT mode=(\w+).*?world_size=([0-9]+).*?train_seconds=([0-9]+\.[0-9]+)"
+                  r".*?accuracy=([0-9]+\.[0-9]+)")
 
-def _record_pattern(start: str, fields: dict[str, str]) -> str:
-    """A line's record: named fields in this order, with anything between them.
-
-    Characters that only Unicode takes for line ends are part of the line.
-    """
-    return f"(?s){start}" + ".*?".join(f"{name}=({shape})" for name, shape in fields.items())
-
-
-# Result of a training run; the two measurements need a decimal point.
-RESULT_PATTERN = _record_pattern("RESULT ", {
-    "mode": r"\w+", "world_size": _WHOLE, "train_seconds": _DECIMAL, "accuracy": _DECIMAL})
-
-# Per-epoch record of one worker.
-EPOCH_PATTERN = _record_pattern("^EPOCH .*?", {
-    "rank": _WHOLE, "epoch": f"{_WHOLE})/({_WHOLE}", "local_examples": _WHOLE,
-    "local_loss": _DECIMAL})
+# Epoch line of one worker: rank, epoch of epochs, examples seen and mean loss.
+EPOCH_PATTERN = (r"(?s)^EPOCH .*?rank=([0-9]+).*?epoch=([0-9]+)/([0-9]+).*?local_examples=([0-9]+)"
+                 r".*?local_loss=([0-9]+\.[0-9]+)")
 
 # Query timing line printed by the analysis job.
 TIMING_PATTERN = r"TIMING query=([^ ]+) seconds=([0-9]+\.[0-9]+)"
 
+# Start of a cleaning run's missing-value report, and one of its lines.
+MISSING_REPORT = "=== MISSING VALUE REPORT ==="
+MISSING_PATTERN = rf"^([^:{WHITESPACE_CLASS}]+): missing=([0-9]+), ratio=([0-9]+\.[0-9]+)\z"
+
 # Settings written as KEY=value lines by run transcripts and driver logs.
 DEFAULT_KEYS = ("TIME_START", "TIME_END", "SET_RESULT", "GET_RESULT", "OLD_POD", "NEW_POD",
                 "POD_CHANGED", "RAW_ROW_COUNT", "CLEAN_ROW_COUNT", "DROPPED_ROW_COUNT")
@@ -116,3 +111,33 @@ def timings_from_lines(lines: DataFrame, pattern: str = TIMING_PATTERN) -> DataF
             .filter(F.col("line").rlike(pattern))
             .select("file", "line_no", _group(pattern, 1).alias("query"),
                     _group(pattern, 2).try_cast("double").alias("seconds")))
+
+
+def missing_reports(lines: DataFrame) -> DataFrame:
+    """(file, column_name, missing_count, missing_ratio) from the missing-value report of
+    each file; of several lines for a column the last counts. Look-alikes before the
+    report's heading don't."""
+    heading = lines.where(F.col("line") == MISSING_REPORT).groupBy("file").agg(F.min("line_no").alias("start"))
+    last = (lines.where(F.col("line").contains(": missing=") & F.col("line").rlike(MISSING_PATTERN))
+            .groupBy("file", _group(MISSING_PATTERN, 1).alias("column_name"))
+            .agg(F.max(F.struct("line_no", _group(MISSING_PATTERN, 2).try_cast("bigint").alias("missing_count"),
+                                _group(MISSING_PATTERN, 3).try_cast("double").alias("missing_ratio"))).alias("last")))
+    return (last.join(heading, "file").where(F.col("last.line_no") > F.col("start"))
+            .select("file", "column_name", "last.missing_count", "last.missing_ratio"))
+
+
+def missing_ratio_changes(reports: DataFrame) -> DataFrame:
+    """``reports`` with ``previous_ratio``, the column's ratio in the nearest earlier run
+    that reports it, and ``ratio_change``. Runs are ordered by ``modified_at``, then file.
+
+    Runs are put in order day by day; only the last run of each day is carried on.
+    """
+    run = F.struct("modified_at", "file", "missing_ratio")
+    daily = reports.withColumn("day", F.to_date("modified_at"))
+    lasts = daily.groupBy("column_name", "day").agg(F.max(run).alias("last"))
+    earlier = F.lag("last.missing_ratio").over(Window.partitionBy("column_name").orderBy("day"))
+    within = Window.partitionBy("column_name", "day").orderBy("modified_at", "file")
+    previous = F.coalesce(F.lag("missing_ratio").over(within), "carried")
+    return (daily.join(lasts.select("column_name", "day", earlier.alias("carried")), ["column_name", "day"])
+            .withColumn("previous_ratio", previous)
+            .withColumn("ratio_change", F.col("missing_ratio") - F.col("previous_ratio")).drop("day", "carried"))

@@ -11,9 +11,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelcraft.functions.stats import floor_div
+
 TIMING_COLUMNS = ("engine", "executors", "query", "run", "seconds")
 
 
@@ -167,3 +169,67 @@ def latency_histogram(requests: DataFrame, bands_ms: Sequence[int] = LATENCY_BAN
             .agg(F.count(F.lit(1)).alias("requests"), F.count_if(ok).alias("successes"),
                  F.count_if(~ok).alias("failures"))
             .orderBy("load_run", "url", F.col("upper_ms").asc_nulls_last()))
+
+
+def request_spans(requests: DataFrame) -> DataFrame:
+    """``(load_run, start_us, end_us)`` of every request. Copies of a request are equal
+    in all columns and count once."""
+    distinct = requests.select("request_id", "load_run", "started_at", "latency_us").distinct()
+    start = F.unix_micros("started_at")
+    return distinct.select("load_run", start.alias("start_us"), (start + F.col("latency_us")).alias("end_us"))
+
+
+def open_requests(requests: DataFrame, range_seconds: int = 60) -> DataFrame:
+    """Per load-test run: requests, the most that were open at once, the first instant
+    with that number, and the average number open from first start to last completion.
+
+    A request is open from its start up to, but not at, its completion. Starts and
+    completions are added up per instant, and then in order within time ranges of
+    ``range_seconds``; what is open at the start of a range is the sum of the earlier
+    ranges' changes. So no task has to put a whole run in order.
+    """
+    spans = request_spans(requests)
+    opened = spans.where(F.col("end_us") > F.col("start_us"))
+    changes = (opened.select("load_run", F.explode(F.array(
+        F.struct(F.col("start_us").alias("at"), F.lit(1).alias("change")),
+        F.struct(F.col("end_us").alias("at"), F.lit(-1).alias("change")))).alias("e"))
+        .groupBy("load_run", "e.at").agg(F.sum("e.change").alias("change"))
+        .withColumn("range", floor_div(F.col("at"), range_seconds * 1_000_000)))
+    within = Window.partitionBy("load_run", "range").orderBy("at")
+    # Per range: its total change, and the highest level inside with its first instant.
+    levels = changes.withColumn("level", F.sum("change").over(within))
+    highest = F.max(F.struct("level", (-F.col("at")).alias("before"))).alias("top")
+    ranges = levels.groupBy("load_run", "range").agg(F.sum("change").alias("change"), highest)
+    earlier = Window.partitionBy("load_run").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    carried = F.coalesce(F.sum("change").over(earlier), F.lit(0))
+    peaks = (ranges.select("load_run", F.struct((carried + F.col("top.level")).alias("level"), "top.before").alias("peak"))
+             .groupBy("load_run").agg(F.max("peak").alias("peak")))
+    totals = spans.groupBy("load_run").agg(
+        F.count("*").alias("requests"), (F.max("end_us") - F.min("start_us")).alias("span"),
+        F.sum(F.greatest(F.col("end_us") - F.col("start_us"), F.lit(0)).cast("decimal(38,0)")).alias("open_us"))
+    return (totals.join(peaks, "load_run", "left")
+            .select("load_run", "requests", F.coalesce("peak.level", F.lit(0)).alias("peak_open"),
+                    F.timestamp_micros(-F.col("peak.before")).alias("peak_at"),
+                    F.when(F.col("span") != 0, F.col("open_us").cast("double") / F.col("span")).alias("mean_open")))
+
+
+def parallel_fraction(timings: DataFrame) -> DataFrame:
+    """Per engine and query: how much of the work runs in parallel, by a least-squares
+    fit of Amdahl's law to the mean time at each executor count, the speedup that more
+    executors approach, and the executor count with the best mean time.
+
+    Only the means leave the aggregation, so a query with very many runs is no burden.
+    The fraction is null where more executors bring no gain.
+    """
+    means = scaling_efficiency(timings).select("engine", "query", "executors", "mean_seconds")
+    single = F.max(F.when(F.col("executors") == 1, F.col("mean_seconds")))
+    one = means.groupBy("engine", "query").agg(
+        single.alias("one"), F.min(F.struct("mean_seconds", "executors")).getField("executors").alias("fastest_executors"))
+    x, y = 1 - 1 / F.col("executors"), 1 - F.col("mean_seconds") / F.col("one")
+    fits = (means.where(F.col("executors") > 1).join(one.where(F.col("one") > 0), ["engine", "query"])
+            .groupBy("engine", "query", "fastest_executors")
+            .agg(F.count("*").alias("executor_counts"), (F.sum(x * y) / F.sum(x * x)).alias("slope")))
+    fraction = F.when(F.col("slope") > 0, F.col("slope"))
+    return fits.select("engine", "query", "executor_counts", fraction.alias("parallel_fraction"),
+                       F.when((F.col("slope") > 0) & (F.col("slope") < 1), 1 / (1 - F.col("slope"))).alias("max_speedup"),
+                       "fastest_executors")

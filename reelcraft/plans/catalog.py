@@ -25,16 +25,21 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from reelcraft.functions.tokens import split_literal
 from reelcraft.operators import catalog as q
-from reelcraft.operators.cleaning import (CLEANING, DEFAULT_TYPES, cast_columns, clean_movies,
-                                          drop_missing, fill_missing, normalize_columns,
-                                          prepare_movies, require_columns)
+from reelcraft.operators.cleaning import (CLEANING, DEFAULT_TYPES, UNKNOWN, cast_columns, clean_movies,
+                                          drop_missing, fill_missing, keep_condition,
+                                          normalize_columns, prepare_movies, require_columns)
+from reelcraft.operators.groups import name_groups
 from reelcraft.operators.profiling import (NUMERIC_COLUMNS, describe_schema, is_missing,
                                            missing_report, null_counts, numeric_summary,
                                            preview_rows, row_audit)
+from reelcraft.operators.ratings import estimate_ratings
+from reelcraft.operators.similarity import similar_texts
 from reelcraft.session import fresh_work_dir
 from reelcraft.sources.files import scan_csv, scan_parquet, sink_csv, sink_parquet
 from reelcraft.sources.tables import read_table
+from reelcraft.sources.versions import read_current, write_current
 
 CATALOG = "movie_catalog"
 
@@ -227,6 +232,54 @@ def run_inspection(raw: DataFrame, preview: int = 5, echo: bool = False) -> Insp
     return InspectionReport(columns, head, null_counts(raw))
 
 
+# ------------------------------------------------------------------------- publishing job
+
+@dataclass(frozen=True)
+class PublishingReport:
+    """Row counts of one publishing run."""
+    input_rows: int
+    usable_rows: int
+    published_rows: int
+
+    @property
+    def quarantined_rows(self) -> int:
+        return self.input_rows - self.usable_rows
+
+    def lines(self) -> list[str]:
+        return [f"INPUT_ROW_COUNT={self.input_rows}", f"USABLE_ROW_COUNT={self.usable_rows}",
+                f"QUARANTINED_ROW_COUNT={self.quarantined_rows}", f"PUBLISHED_ROW_COUNT={self.published_rows}"]
+
+
+def current_listings(usable: DataFrame) -> DataFrame:
+    """One row per ``movie_id``: the one with the largest ``collect_count``, then
+    ``rating_count``, then the greatest values column by column."""
+    newest = F.max(F.struct(F.col("collect_count").alias("_1"), F.col("rating_count").alias("_2"),
+                            F.struct(*usable.columns).alias("row")))
+    return usable.groupBy(F.col("movie_id").alias("_id")).agg(newest.alias("_newest")).select("_newest.row.*")
+
+
+def run_publishing(raw: DataFrame, published: str, quarantine: str, echo: bool = False) -> PublishingReport:
+    """Publish one current row per listing and set unusable rows aside.
+
+    A row needs a year and a rating. Rows that lack either go to ``quarantine`` as they
+    are, with the ``reason``: year, rating or both. Both tables get a new version, which
+    readers see once it is complete; the published one comes last.
+    """
+    cast = cast_columns(raw.withColumn("stored", F.struct(*raw.columns)), {"year": DEFAULT_TYPES["year"]})
+    no_year, no_rating = ~keep_condition(cast, ["year"]), ~keep_condition(cast, ["rating_score"])
+    reason = F.when(no_year & no_rating, "both").when(no_year, "year").when(no_rating, "rating")
+    judged = cast.select("stored", reason.alias("reason"))
+    seen, written = Observation("publishing_input"), Observation("publishing_output")
+    judged = judged.observe(seen, F.count("*").alias("rows"), F.count("reason").alias("unusable"))
+    write_current(judged.where("reason is not null").select("stored.*", "reason"), quarantine)
+    usable = fill_missing(drop_missing(cast.drop("stored"), CLEANING.drop_subset), CLEANING.fills)
+    write_current(current_listings(usable).observe(written, F.count("*").alias("rows")), published)
+    report = PublishingReport(seen.get["rows"], seen.get["rows"] - seen.get["unusable"], written.get["rows"])
+    if echo:
+        print("\n".join(report.lines()), flush=True)
+    return report
+
+
 # --------------------------------------------------------------------------- queries
 
 def load_catalog_query(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -425,3 +478,31 @@ def genre_decade_trend_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Listings and mean rating per genre token and decade, with the change
     from the genre's previous decade."""
     return q.genre_decade_trend(prepare_movies(read_movies(spark, tables_dir)))
+
+
+def similar_movies_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten other listings with the most similar summaries, for every listing."""
+    found = similar_texts(read_movies(spark, tables_dir), "movie_id", "summary", 10)
+    return found.withColumnRenamed("similar_id", "similar_movie_id")
+
+
+def director_groups_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The circle of directors that each director belongs to through joint movies."""
+    movies = prepare_movies(read_movies(spark, tables_dir))
+    names = F.filter(split_literal(F.col("directors")), lambda name: ~name.isin("", UNKNOWN))
+    return (name_groups(movies.select(names.alias("names")), "names")
+            .withColumnRenamed("name", "director"))
+
+
+def publish_catalog_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The publishing job over the stored listings; returns the published table."""
+    work = fresh_work_dir(spark, "publish_catalog")
+    run_publishing(read_movies(spark, tables_dir), f"{work}/published", f"{work}/quarantine", echo=True)
+    return read_current(spark, f"{work}/published")
+
+
+def estimate_ratings_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A rating for every unrated and held-out listing; prints how far off the held-out are."""
+    found, report = estimate_ratings(read_movies(spark, tables_dir))
+    print(f"HELD_OUT={report.held_out} MODEL_ERROR={report.model_error} MEAN_ERROR={report.mean_error}", flush=True)
+    return found

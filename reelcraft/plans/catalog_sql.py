@@ -264,3 +264,21 @@ SELECT genre, decade, movie_count, CAST(m AS DOUBLE) AS avg_rating,
          AS change_from_previous
 FROM g ORDER BY genre, decade
 """
+
+# The newest usable row of every listing.
+PUBLISH_CATALOG_SQL = f"""
+SELECT DISTINCT ON (movie_id) * FROM ({CLEAN_MOVIES_SQL}) c
+ORDER BY movie_id, collect_count DESC, rating_count DESC, title DESC NULLS LAST, original_title DESC,
+         year DESC, rating_score DESC, genres DESC, countries DESC NULLS LAST, directors DESC, summary DESC
+"""
+
+# Directors reach each other over the movies they share, however many it takes.
+DIRECTOR_GROUPS_SQL = f"""
+WITH RECURSIVE m AS (SELECT DISTINCT string_split(directors, '/') AS names FROM ({PREPARED_MOVIES_SQL}) p),
+     l AS (SELECT DISTINCT names, unnest(names) AS name FROM m),
+     k AS (SELECT names, name FROM l WHERE name NOT IN ('', '未知')),
+     e AS (SELECT DISTINCT a.name AS a, b.name AS b FROM k a JOIN k b ON a.names = b.names),
+     r AS (SELECT DISTINCT name AS start, name AS reached FROM k
+           UNION SELECT r.start, e.b FROM r JOIN e ON r.reached = e.a)
+SELECT start AS director, min(reached) AS group_name, count(*) AS group_size FROM r GROUP BY start
+"""

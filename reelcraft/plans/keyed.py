@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from reelcraft.operators import keyed as K
 from reelcraft.operators.metrics import utc_instant
 from reelcraft.session import fresh_work_dir
-from reelcraft.sources.tables import child_numbers, path_exists, read_table, table_path
+from reelcraft.sources.tables import read_table, table_path
+from reelcraft.sources.versions import read_current as read_state, write_current as write_state
 from reelcraft.streaming.kv import published_state, run_kv_latest_stream
 
 WRITES = "kv_writes"
@@ -18,27 +19,6 @@ READS = "kv_reads"
 UPSERT_CUTOFF = "2026-09-14 12:00:00"
 
 
-def _versions(spark: SparkSession, path: str) -> list[int]:
-    """Numbers of the completely written versions under ``path``, in order."""
-    return [n for n in child_numbers(spark, path, "version-")
-            if path_exists(spark, f"{path}/version-{n}/_SUCCESS")]
-
-
-def read_state(spark: SparkSession, path: str) -> DataFrame:
-    """The newest complete version of the state table stored at ``path``."""
-    return spark.read.parquet(f"{path}/version-{_versions(spark, path)[-1]}")
-
-
-def write_state(state: DataFrame, path: str) -> None:
-    """Store a state table (one row per key) as a new version under ``path``.
-
-    Readers see it once it is complete. Earlier versions stay as they are, so an
-    interrupted write loses nothing; its number is not used again.
-    """
-    taken = child_numbers(state.sparkSession, path, "version-")
-    state.write.parquet(f"{path}/version-{max(taken, default=0) + 1}")
-
-
 def upsert_state(spark: SparkSession, path: str, batch: DataFrame) -> DataFrame:
     """Merge ``batch`` writes into the state table stored at ``path`` and return it.
 

@@ -115,3 +115,11 @@ def training_scaling_summary_query(spark: SparkSession, tables_dir: str) -> Data
 def restart_evidence_report_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per store-restart transcript: set/get results, pods, times and the restart section."""
     return restart_evidence(read_table(spark, tables_dir, LOG_FILES).select("path", "content"))
+
+
+def cleaning_quality_history_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each column's missing share changes from one cleaning run to the next."""
+    files = read_table(spark, tables_dir, LOG_FILES).select(F.col("path").alias("file"), "modified_at")
+    reports = L.missing_reports(log_lines(spark, tables_dir)).join(files, "file")
+    return L.missing_ratio_changes(reports).select(
+        "file", "modified_at", "column_name", "missing_count", "missing_ratio", "previous_ratio", "ratio_change")

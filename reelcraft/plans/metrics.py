@@ -34,3 +34,8 @@ def top_memory_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 def counter_reset_events_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every CPU counter reset, with the values before and after."""
     return M.counter_resets(read_table(spark, tables_dir, CPU))
+
+
+def memory_growth_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Peak and growth per hour of every container's memory."""
+    return M.memory_growth(read_table(spark, tables_dir, MEMORY))

@@ -66,3 +66,12 @@ SELECT instance, cpu, mode, ts AT TIME ZONE 'UTC' AS ts,
        previous_ts AT TIME ZONE 'UTC' AS previous_ts, value_before, v AS value_after
 FROM l WHERE v < value_before
 """
+
+MEMORY_GROWTH_SQL = """
+WITH s AS (SELECT namespace, pod, container, image, ts, max(value) AS v FROM container_memory_bytes
+           WHERE container <> '' AND image <> '' AND NOT isnan(CAST(CAST(value AS VARCHAR) AS DOUBLE)) GROUP BY ALL)
+SELECT namespace, pod, container, image, count(*) AS samples, min(ts) AS first_at, max(ts) AS last_at,
+       max(v) AS peak_bytes, arg_min(ts, struct_pack(a := -v, b := ts)) AS peak_at,
+       CASE WHEN count(*) > 1 THEN regr_slope(v, epoch_us(ts) / 3600000000) END AS growth_bytes_per_hour
+FROM s GROUP BY namespace, pod, container, image
+"""

@@ -11,10 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelcraft.operators import runs as R
+from reelcraft.operators.metrics import busy_during
 from reelcraft.operators.cleaning import missing_columns
-from reelcraft.session import resolve_path
+from reelcraft.session import fresh_work_dir, resolve_path
 from reelcraft.sources.files import CSV_READ_OPTIONS, sink_csv
-from reelcraft.sources.tables import path_exists, read_table
+from reelcraft.sources.tables import path_exists, read_table, table_path
+from reelcraft.streaming.requests import monitored_windows, run_request_monitor
 
 TIMINGS = "run_timings"
 REQUESTS = "request_log"
@@ -73,6 +75,23 @@ def run_performance_compare(spark: SparkSession, input_path: str,
     return result
 
 
+def load_test_impact(requests: DataFrame, samples: DataFrame, before_seconds: int = 300) -> DataFrame:
+    """Per load-test run: when it ran, its requests, and the processors' load during the
+    run and in the ``before_seconds`` before it."""
+    runs = R.request_spans(requests).groupBy("load_run").agg(
+        F.min("start_us").alias("start"), F.max("end_us").alias("end"), F.count("*").alias("requests"))
+
+    def busy(name: str, start: F.Column, end: F.Column) -> DataFrame:
+        spans = runs.select(F.col("load_run").alias("span_id"), start.alias("from_us"), end.alias("to_us"))
+        return busy_during(spans, samples).select(F.col("span_id").alias("load_run"), F.col("busy").alias(name))
+
+    earlier = busy("busy_before", F.col("start") - before_seconds * 1_000_000, F.col("start") - 1)
+    return (runs.join(earlier, "load_run", "left").join(busy("busy_during", F.col("start"), F.col("end")), "load_run", "left")
+            .select("load_run", F.timestamp_micros("start").alias("started_at"), F.timestamp_micros("end").alias("ended_at"),
+                    "requests", "busy_before", "busy_during",
+                    (F.col("busy_during") - F.col("busy_before")).alias("busy_change")))
+
+
 # --------------------------------------------------------------------------- queries
 
 def speedup_vs_baseline_query(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -108,3 +127,26 @@ def request_error_breakdown_query(spark: SparkSession, tables_dir: str) -> DataF
 def request_latency_histogram_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requests per load-test run, url and latency band."""
     return R.latency_histogram(read_table(spark, tables_dir, REQUESTS))
+
+
+def load_test_concurrency_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many requests each load-test run kept open at once."""
+    return R.open_requests(read_table(spark, tables_dir, REQUESTS))
+
+
+def load_test_impact_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Processor load during each load-test run against the five minutes before it."""
+    return load_test_impact(read_table(spark, tables_dir, REQUESTS), read_table(spark, tables_dir, "node_cpu_seconds"))
+
+
+def parallel_fraction_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parallel share and greatest possible speedup of every engine and query."""
+    return R.parallel_fraction(read_table(spark, tables_dir, TIMINGS))
+
+
+def load_test_monitor_stream_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The request log read as a stream; the monitor's windows after its last request."""
+    source = table_path(tables_dir, REQUESTS)
+    work = fresh_work_dir(spark, "request_monitor")
+    run_request_monitor(spark, source, spark.read.parquet(source).schema, f"{work}/checkpoint", f"{work}/windows")
+    return monitored_windows(spark, f"{work}/windows")

@@ -85,3 +85,65 @@ SELECT load_run, url, CAST(upper_ms AS INTEGER) AS upper_ms, count(*) AS request
 FROM b GROUP BY load_run, url, upper_ms
 ORDER BY load_run, url, upper_ms NULLS LAST
 """
+
+# A request is open from its start up to its completion; at every instant where the
+# number changes, starts and completions are added up first.
+LOAD_TEST_CONCURRENCY_SQL = """
+WITH d AS (SELECT DISTINCT ON (request_id) load_run, epoch_us(started_at) AS s,
+                  epoch_us(started_at) + latency_us AS e FROM request_log),
+     c AS (SELECT load_run, instant, sum(change) AS change FROM (
+             SELECT load_run, s AS instant, 1 AS change FROM d WHERE e > s
+             UNION ALL SELECT load_run, e, -1 FROM d WHERE e > s) GROUP BY load_run, instant),
+     l AS (SELECT load_run, instant, sum(change) OVER (PARTITION BY load_run ORDER BY instant) AS level FROM c),
+     p AS (SELECT DISTINCT ON (load_run) load_run, level, instant FROM l ORDER BY load_run, level DESC, instant),
+     t AS (SELECT load_run, count(*) AS requests, max(e) - min(s) AS span, sum(greatest(e - s, 0)) AS open_us
+           FROM d GROUP BY load_run)
+SELECT t.load_run, requests, CAST(coalesce(level, 0) AS BIGINT) AS peak_open, make_timestamp(instant) AS peak_at,
+       CASE WHEN span <> 0 THEN open_us / span END AS mean_open
+FROM t LEFT JOIN p ON t.load_run = p.load_run
+"""
+
+LOAD_TEST_IMPACT_SQL = """
+WITH r AS (SELECT load_run, min(epoch_us(started_at)) AS s, max(epoch_us(started_at) + latency_us) AS e,
+                  count(*) AS requests
+           FROM (SELECT DISTINCT ON (request_id) * FROM request_log) GROUP BY load_run),
+     spans AS (SELECT load_run, 'before' AS part, s - 300000000 AS a, s - 1 AS b FROM r
+               UNION ALL SELECT load_run, 'during', s, e FROM r),
+     n AS (SELECT load_run, part, instance, cpu, epoch_us(ts) AS instant, max(value) AS v
+           FROM node_cpu_seconds JOIN spans ON epoch_us(ts) BETWEEN a AND b
+           WHERE mode = 'idle' AND NOT isnan(CAST(CAST(value AS VARCHAR) AS DOUBLE)) GROUP BY ALL),
+     w AS (SELECT *, lag(v) OVER (PARTITION BY load_run, part, instance, cpu ORDER BY instant) AS p FROM n),
+     q AS (SELECT load_run, part, sum(CASE WHEN v >= p THEN v - p WHEN v < p THEN v END)
+                    / ((max(instant) - min(instant)) / 1000000) AS rate
+           FROM w GROUP BY load_run, part, instance, cpu HAVING count(*) > 1),
+     u AS (SELECT load_run, 100 - 100 * avg(rate) FILTER (WHERE part = 'before') AS busy_before,
+                  100 - 100 * avg(rate) FILTER (WHERE part = 'during') AS busy_during FROM q GROUP BY load_run)
+SELECT r.load_run, make_timestamp(s) AS started_at, make_timestamp(e) AS ended_at, requests,
+       busy_before, busy_during, busy_during - busy_before AS busy_change
+FROM r LEFT JOIN u ON r.load_run = u.load_run
+"""
+
+LOAD_TEST_MONITOR_SQL = """
+WITH d AS (SELECT DISTINCT ON (request_id) *, epoch_us(started_at) + latency_us AS e FROM request_log)
+SELECT load_run, make_timestamp(e // 15000000 * 15000000) AS window_start,
+       make_timestamp(e // 15000000 * 15000000 + 15000000) AS window_end, count(*) AS requests,
+       count(*) FILTER (WHERE status IS DISTINCT FROM 200) AS failures,
+       count(*) FILTER (WHERE status IS DISTINCT FROM 200) / count(*) AS failure_share,
+       avg(latency_us) / 1000 AS mean_latency_ms
+FROM d GROUP BY load_run, e // 15000000
+"""
+
+PARALLEL_FRACTION_SQL = """
+WITH m AS (SELECT engine, query, executors AS n, avg(seconds) AS mean FROM run_timings
+           WHERE executors >= 1 AND seconds IS NOT NULL AND NOT isnan(CAST(CAST(seconds AS VARCHAR) AS DOUBLE))
+           GROUP BY ALL),
+     o AS (SELECT engine, query, mean AS one FROM m WHERE n = 1 AND mean > 0),
+     b AS (SELECT DISTINCT ON (engine, query) engine, query, n AS fastest_executors
+           FROM m ORDER BY engine, query, mean, n),
+     f AS (SELECT engine, query, count(*) AS executor_counts,
+                  sum((1 - 1 / n) * (1 - mean / one)) / sum((1 - 1 / n) * (1 - 1 / n)) AS p
+           FROM m JOIN o USING (engine, query) WHERE n > 1 GROUP BY engine, query)
+SELECT engine, query, executor_counts, CASE WHEN p > 0 THEN p END AS parallel_fraction,
+       CASE WHEN p > 0 AND p < 1 THEN 1 / (1 - p) END AS max_speedup, fastest_executors
+FROM f JOIN b USING (engine, query)
+"""

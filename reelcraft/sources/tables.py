@@ -7,7 +7,7 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelcraft.session import resolve_path
+from reelcraft.session import fresh_work_dir, resolve_path
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -20,6 +20,14 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def store(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once under the shared checkpoint folder and read it back, so that a
+    lost executor costs a read and not a recomputation."""
+    path = resolve_path(fresh_work_dir(df.sparkSession, name))
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _hadoop_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(resolve_path(path))
