@@ -1,4 +1,4 @@
-"""Data-parallel image classification on MLlib.
+"""Data-parallel image classification.
 
 * :func:`prepare_features` - usable images, de-duplicated, scaled to [0, 1],
   and the first n of each subset by id (a top-n, not a sort of everything).
@@ -10,18 +10,24 @@
 * :func:`train_classifier` - multinomial logistic regression fitted by L-BFGS;
   every iteration computes the gradient on all partitions and combines them with
   a tree aggregation (the data-parallel "all-reduce").
+* :func:`train_by_batches` - the same kind of model fitted by workers that run side by
+  side and combine their gradients after every batch.
 * :func:`predict_classes`, :func:`classification_metrics` - scoring and
   evaluation as ordinary DataFrame expressions.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import groupby
 
+import numpy as np
+import pandas as pd
+from pyspark import RDD, StorageLevel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 PIXELS = 784
@@ -32,6 +38,8 @@ SEED = 2026
 # An early stop: a few hundred images can be told apart without error, and the
 # weights would grow for ever.
 MAX_ITER = 30
+# Batches of one worker that lie in one partition.
+PART_BATCHES = 16
 
 
 def usable_images(images: DataFrame, pixels: int = PIXELS, classes: int = CLASSES) -> DataFrame:
@@ -139,6 +147,86 @@ def train_classifier(train: DataFrame, max_iter: int = MAX_ITER) -> FittedClassi
     return FittedClassifier(model, history[1:] if len(history) > 1 else history)
 
 
+def class_probabilities(inputs: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Softmax of the linear scores; ``inputs`` end in a column of ones for the bias."""
+    scores = inputs @ weights
+    scores = np.exp(scores - scores.max(axis=1, keepdims=True))
+    return scores / scores.sum(axis=1, keepdims=True)
+
+
+def with_bias(features: Sequence[np.ndarray]) -> np.ndarray:
+    inputs = np.asarray(features, dtype=np.float64).reshape(len(features), -1)
+    return np.c_[inputs, np.ones(len(inputs))]
+
+
+def batch_partitions(shards: DataFrame, workers: int, epoch: int, batches: int) -> RDD:
+    """An epoch's batches as arrays, ``PART_BATCHES`` of one worker to a partition, so
+    that a step reads only the partitions that hold its batches."""
+    parts = -(-batches // PART_BATCHES)
+    place = F.floor(F.col("batch") / PART_BATCHES) * workers + F.col("shard")
+    rows = (shards.where(F.col("epoch") == epoch).select("batch", "slot", "label", "features", place.cast("int").alias("part"))
+            .repartitionById(parts * workers, F.col("part")).sortWithinPartitions("slot"))
+
+    def packed(rows: Iterator[Row]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        for batch, images in groupby(rows, lambda row: row["batch"]):
+            images = list(images)
+            yield batch, with_bias([row["features"] for row in images]), np.array([row["label"] for row in images])
+
+    return rows.rdd.mapPartitions(packed).persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def train_by_batches(shards: DataFrame, workers: int, rate: float = 0.03,
+                     classes: int = CLASSES) -> tuple[np.ndarray | None, list[tuple[int, int, int, float]]]:
+    """Fit a linear classifier to sharded images, every worker going through its own shard.
+
+    ``shards`` holds epoch, shard, slot, batch, label and features. In each step every
+    worker computes the gradient of its next batch; the gradients are added up and the
+    weights make one step (the optimizer is Adam). An epoch goes on from the one before.
+
+    Returns the weights, one column per class with the bias last (None without images),
+    and (epoch, shard, examples, mean loss while training) per epoch and shard.
+    """
+    context, weights, step = shards.sparkSession.sparkContext, None, 0
+    sizes = shards.groupBy("epoch").agg(F.max("batch") + 1, F.max(F.size("features")) + 1).orderBy("epoch").collect()
+    records = []
+    for epoch, batches, width in sizes:
+        if weights is None:
+            weights, mean, spread = (np.zeros((width, classes)) for _ in range(3))
+        images, seen = batch_partitions(shards, workers, epoch, batches), np.zeros((workers, 2))
+        for batch in range(batches):
+            now = weights
+
+            def gradient(rows: Iterator[tuple[int, np.ndarray, np.ndarray]]) -> Iterator[tuple[np.ndarray, int, float]]:
+                for number, inputs, labels in rows:
+                    if number == batch:
+                        found, each = class_probabilities(inputs, now), np.arange(len(labels))
+                        loss = -np.log(np.maximum(found[each, labels], 5e-324)).sum()
+                        found[each, labels] -= 1
+                        yield inputs.T @ found, len(labels), float(loss)
+
+            first = batch // PART_BATCHES * workers
+            results = context.runJob(images, gradient, range(first, first + workers))
+            seen += [result[1:] for result in results]
+            total, step = sum(result[0] for result in results) / sum(result[1] for result in results), step + 1
+            mean = 0.9 * mean + 0.1 * total
+            spread = 0.999 * spread + 0.001 * total ** 2
+            weights = weights - rate * mean / (1 - 0.9 ** step) / (np.sqrt(spread / (1 - 0.999 ** step)) + 1e-8)
+        images.unpersist()
+        records += [(epoch, shard, int(examples), loss / examples) for shard, (examples, loss) in enumerate(seen)]
+    return weights, records
+
+
+def predict_with_weights(weights: np.ndarray, images: DataFrame) -> DataFrame:
+    """(image_id, label, prediction, probability) from the weights of :func:`train_by_batches`."""
+    @F.pandas_udf("array<double>")
+    def probability(features: pd.Series) -> pd.Series:
+        return pd.Series(list(class_probabilities(with_bias(features.to_list()), weights))) if len(features) else features
+
+    scored = images.select("image_id", "label", probability("features").alias("probability"))
+    likeliest = F.array_position("probability", F.array_max("probability")) - 1
+    return scored.select("image_id", "label", likeliest.cast("int").alias("prediction"), "probability")
+
+
 def loss_history_frame(spark: SparkSession, history: Sequence[float]) -> DataFrame:
     """(iteration, loss) with iterations counted from 1."""
     return spark.createDataFrame([(i, float(v)) for i, v in enumerate(history, start=1)],

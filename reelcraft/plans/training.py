@@ -13,12 +13,10 @@ from reelcraft.sources.tables import read_table
 
 IMAGES = "digit_images"
 
-# Job parameters: workers, epochs, batch size per worker and L-BFGS iterations
-# that an epoch adds (each iteration is one pass over the epoch's shards).
+# Job parameters: workers, epochs and batch size per worker.
 WORKERS = 2
 EPOCHS = 2
 BATCH_SIZE = 64
-ITERATIONS_PER_EPOCH = 15
 
 
 def prepared_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -32,46 +30,30 @@ def split(prepared: DataFrame) -> tuple[DataFrame, DataFrame]:
             prepared.filter(F.col("subset") == "test"))
 
 
-def one_partition_per_shard(rows: DataFrame, shards: int) -> DataFrame:
-    """``rows`` with shard N in partition N, so that no worker is without rows."""
-    return rows.repartitionById(shards, F.col("shard"))
-
-
 def run_training(spark: SparkSession, prepared: DataFrame, workers: int = WORKERS,
-                 epochs: int = EPOCHS, batch_size: int = BATCH_SIZE, seed: int = T.SEED,
-                 iterations_per_epoch: int = ITERATIONS_PER_EPOCH, echo: bool = False):
+                 epochs: int = EPOCHS, batch_size: int = BATCH_SIZE, seed: int = T.SEED, echo: bool = False):
     """The data-parallel training job.
 
-    Every epoch deals the training images into ``workers`` shards (a fresh
-    seeded shuffle), lays each shard out as one partition, and fits the model with
-    ``iterations_per_epoch`` iterations more than the epoch before; the optimizer
-    cannot be handed weights, so it starts over. Gradients from all partitions
-    are combined at every iteration. Returns the result row (mode, workers,
-    epochs, train_samples, train_seconds, accuracy) and the records (epoch, rank,
-    examples, mean training loss) of every epoch and shard.
+    Every epoch deals the training images into ``workers`` shards with a fresh seeded
+    shuffle. The workers go through their shards batch by batch and combine their
+    gradients after each (:func:`reelcraft.operators.training.train_by_batches`); an
+    epoch goes on from the one before. Returns the result row (mode, workers, epochs,
+    train_samples, train_seconds, accuracy) and the records (epoch, rank, examples,
+    mean training loss) of every epoch and shard.
     """
     train, test = split(prepared)
     train_samples = train.count()
-    shards = T.epoch_shards(train, workers, range(1, epochs + 1), seed, batch_size)
-    features = train.select("image_id", "label", "features")
-    records = []
     start = time.perf_counter()
-    for epoch in range(1, epochs + 1):
-        epoch_rows = one_partition_per_shard(
-            shards.filter(F.col("epoch") == epoch).join(features, "image_id"), workers) \
-            .persist(StorageLevel.MEMORY_AND_DISK)
-        fitted = T.train_classifier(epoch_rows, iterations_per_epoch * epoch)
-        scored = T.predict_classes(fitted.model, epoch_rows, keep=["shard"])
-        losses = T.classification_metrics(scored, by=["shard"]).orderBy("shard").collect()
-        epoch_rows.unpersist()
-        for row in losses:
-            records.append((epoch, row["shard"], row["examples"], row["cross_entropy"]))
-            if echo:
-                print(f"EPOCH rank={row['shard']} epoch={epoch}/{epochs} "
-                      f"local_examples={row['examples']} local_loss={row['cross_entropy']:.6f}",
-                      flush=True)
+    shards = T.epoch_shards(train, workers, range(1, epochs + 1), seed, batch_size)
+    weights, records = T.train_by_batches(shards.join(train.select("image_id", "label", "features"), "image_id"), workers)
     train_seconds = time.perf_counter() - start
-    metrics = T.classification_metrics(T.predict_classes(fitted.model, test)).first()
+    if weights is None:
+        raise ValueError("there are no images to train on")
+    if echo:
+        for epoch, shard, examples, loss in records:
+            print(f"EPOCH rank={shard} epoch={epoch}/{epochs} local_examples={examples} local_loss={loss:.6f}",
+                  flush=True)
+    metrics = T.classification_metrics(T.predict_with_weights(weights, test)).first()
     result = ("ddp" if workers > 1 else "single", workers, epochs, train_samples,
               train_seconds, float(metrics["accuracy"]))
     if echo:
