@@ -189,3 +189,44 @@ def kv_hot_keys(writes: DataFrame, k: int = 20, key: str = "key") -> DataFrame:
                     F.min("written_at").alias("first_write"),
                     F.max("written_at").alias("last_write")))
     return per_key.orderBy(F.col("writes").desc(), F.col("key")).limit(k)
+
+
+def value_history(writes: DataFrame, range_writes: int = 1_000_000) -> DataFrame:
+    """(key, version, value, first_seq, writes, valid_from, valid_to): every value that a
+    key has had, in the order of ``seq``.
+
+    Neighbouring writes of equal values are one version. Writes are put in order within
+    ranges of ``seq``, so no task orders all writes of a hot key; each range starts with
+    the key's last write before it. Versions are then numbered, which leaves only one
+    row per version and range.
+    """
+    span = floor_div(F.col("seq"), range_writes)
+    distinct = (writes.groupBy("key", "seq").agg(F.min(F.struct("value", "written_at")).alias("w"))
+                .select("key", "seq", "w.*").withColumn("range", span))
+    lasts = distinct.groupBy("key", "range").agg(F.max(F.struct("seq", "value")).alias("last"))
+    earlier = F.lag("last.value").over(Window.partitionBy("key").orderBy("range"))
+    carried = lasts.select("key", "range", earlier.alias("carried"))
+    within = Window.partitionBy("key", "range").orderBy("seq")
+    value_before = F.coalesce(F.lag("value").over(within), "carried")
+    starts = ~F.col("value").eqNullSafe(F.col("value_before"))
+    runs = (distinct.join(carried, ["key", "range"]).withColumn("value_before", value_before)
+            .withColumn("starts", starts.cast("int")).withColumn("run", F.sum("starts").over(within))
+            .groupBy("key", "range", "run")
+            .agg(F.max("starts").alias("starts"), F.count("*").alias("writes"),
+                 F.min(F.struct("seq", "value", "written_at")).alias("first")))
+    by_key = Window.partitionBy("key").orderBy("range", "run")
+    versions = (runs.withColumn("version", F.sum("starts").over(by_key)).groupBy("key", "version")
+                .agg(F.sum("writes").alias("writes"), F.min("first").alias("first")))
+    following = F.lead("first.written_at").over(Window.partitionBy("key").orderBy("version"))
+    return versions.select("key", "version", "first.value", F.col("first.seq").alias("first_seq"), "writes",
+                           F.col("first.written_at").alias("valid_from"), following.alias("valid_to"))
+
+
+def merge_history(history: DataFrame, writes: DataFrame, late: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``history`` and the ``writes`` that it rests on, after ``late`` writes, whatever
+    their order. Only keys that the late writes touch are gone through again."""
+    touched = late.select("key").distinct()
+    columns = ["key", "seq", "value", "written_at"]
+    writes = writes.select(columns).unionByName(late.select(columns)).distinct()
+    again = value_history(writes.join(touched, "key", "left_semi"))
+    return history.join(touched, "key", "left_anti").unionByName(again), writes

@@ -33,6 +33,9 @@ TIMING_PATTERN = r"TIMING query=([^ ]+) seconds=([0-9]+\.[0-9]+)"
 MISSING_REPORT = "=== MISSING VALUE REPORT ==="
 MISSING_PATTERN = rf"^([^:{WHITESPACE_CLASS}]+): missing=([0-9]+), ratio=([0-9]+\.[0-9]+)\z"
 
+# A run of ASCII letters and digits that holds a digit.
+NUMBERED_PART = "(?<![A-Za-z0-9])[A-Za-z]*+[0-9][A-Za-z0-9]*+"
+
 # Settings written as KEY=value lines by run transcripts and driver logs.
 DEFAULT_KEYS = ("TIME_START", "TIME_END", "SET_RESULT", "GET_RESULT", "OLD_POD", "NEW_POD",
                 "POD_CHANGED", "RAW_ROW_COUNT", "CLEAN_ROW_COUNT", "DROPPED_ROW_COUNT")
@@ -141,3 +144,19 @@ def missing_ratio_changes(reports: DataFrame) -> DataFrame:
     return (daily.join(lasts.select("column_name", "day", earlier.alias("carried")), ["column_name", "day"])
             .withColumn("previous_ratio", previous)
             .withColumn("ratio_change", F.col("missing_ratio") - F.col("previous_ratio")).drop("day", "carried"))
+
+
+def message_patterns(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """Log messages summed up by pattern: the line with everything numbered replaced by
+    '#'. Per pattern: lines, files, the first and last time of these files and an example.
+
+    ``files`` holds file and modified_at. Lines are counted per file first, so the most
+    common pattern leaves one row per file.
+    """
+    pattern = F.regexp_replace("line", NUMBERED_PART, "#")
+    per_file = (lines.groupBy(pattern.alias("pattern"), "file")
+                .agg(F.count("*").alias("lines"), F.min(F.struct("line_no", "line")).alias("first")))
+    return (per_file.join(files, "file").groupBy("pattern")
+            .agg(F.sum("lines").alias("lines"), F.count("*").alias("files"), F.min("modified_at").alias("first_at"),
+                 F.max("modified_at").alias("last_at"), F.min(F.struct("file", "first")).alias("one"))
+            .select("pattern", "lines", "files", "first_at", "last_at", F.col("one.first.line").alias("example")))

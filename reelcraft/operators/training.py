@@ -20,6 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from itertools import groupby
 
 import numpy as np
@@ -30,6 +31,8 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
+from reelcraft.sources.tables import store
+
 PIXELS = 784
 CLASSES = 10
 TRAIN_SIZE = 12_000
@@ -252,3 +255,28 @@ def classification_metrics(scored: DataFrame, by: Sequence[str] = ()) -> DataFra
     return grouped.select(*by, "examples", "correct",
                           (F.col("correct") / F.col("examples")).alias("accuracy"),
                           "cross_entropy")
+
+
+def suspect_labels(images: DataFrame, folds: int = 3, max_iter: int = 20, penalty: float = 0.01) -> DataFrame:
+    """(image_id, subset, label, suggested_label, confidence) of images whose label is
+    probably wrong: a classifier that never saw it takes them for another class.
+
+    The images are split into ``folds`` by a hash of their id, and each part is judged by
+    a model fitted to the others. The penalty keeps wrong labels from being learned.
+    """
+    usable = usable_images(images).withColumn("fold", F.pmod(F.xxhash64("image_id"), F.lit(folds)))
+    rows = store(usable.select("image_id", "subset", F.col("label").cast("int").alias("label"), "fold", F.transform(
+        "pixels", lambda p: p.cast("double") / 255.0).alias("features")), "images-to-judge")
+    estimator = LogisticRegression(featuresCol="_x", labelCol="label", family="multinomial", maxIter=max_iter,
+                                   regParam=penalty, standardization=False)
+    judged = []
+    for fold in range(folds):
+        others, mine = rows.where(F.col("fold") != fold), rows.where(F.col("fold") == fold)
+        if not others.isEmpty():
+            judged.append(predict_classes(estimator.fit(_features(others)), mine, keep=["subset"]))
+    if not judged:
+        return rows.select("image_id", "subset", "label", F.col("label").alias("suggested_label"),
+                           F.lit(1.0).alias("confidence")).limit(0)
+    return (reduce(DataFrame.unionByName, judged).where(F.col("prediction") != F.col("label"))
+            .select("image_id", "subset", "label", F.col("prediction").alias("suggested_label"),
+                    F.array_max("probability").alias("confidence")))

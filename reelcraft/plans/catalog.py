@@ -30,13 +30,14 @@ from reelcraft.operators import catalog as q
 from reelcraft.operators.cleaning import (CLEANING, DEFAULT_TYPES, UNKNOWN, cast_columns, clean_movies,
                                           drop_missing, fill_missing, keep_condition,
                                           normalize_columns, prepare_movies, require_columns)
-from reelcraft.operators.groups import name_groups
+from reelcraft.operators.groups import duplicate_listings, name_groups
+from reelcraft.operators.logs import MISSING_REPORT
 from reelcraft.operators.profiling import (NUMERIC_COLUMNS, describe_schema, is_missing,
                                            missing_report, null_counts, numeric_summary,
                                            preview_rows, row_audit)
 from reelcraft.operators.ratings import estimate_ratings
 from reelcraft.operators.similarity import similar_texts
-from reelcraft.session import fresh_work_dir
+from reelcraft.session import fresh_work_dir, resolve_path
 from reelcraft.sources.files import scan_csv, scan_parquet, sink_csv, sink_parquet
 from reelcraft.sources.tables import read_table
 from reelcraft.sources.versions import read_current, write_current
@@ -72,19 +73,20 @@ class CleaningReport:
     def dropped_rows(self) -> int:
         return self.raw_rows - self.clean_rows
 
+    def log_lines(self) -> list[str]:
+        """Row counts and missing values in the form that the log queries read."""
+        return [f"RAW_ROW_COUNT={self.raw_rows}", MISSING_REPORT,
+                *(f"{name}: missing={count}, ratio={ratio:.6f}" for name, count, ratio in self.missing),
+                f"CLEAN_ROW_COUNT={self.clean_rows}", f"DROPPED_ROW_COUNT={self.dropped_rows}"]
+
     def lines(self) -> list[str]:
         out = ["=== COLUMNS AS LISTED ==="]
         out += [f"{pos}. {name}: {dtype} (nullable={nullable})"
                 for pos, name, dtype, nullable in self.schema]
         out.append("=== SAMPLE LISTINGS ===")
         out += [repr(row) for row in self.preview]
-        out.append(f"RAW_ROW_COUNT={self.raw_rows}")
-        out.append("=== GAPS PER COLUMN ===")
-        out += [f"{name} lacks {count} values ({ratio:.4%})"
-                for name, count, ratio in self.missing]
-        out.append(f"CLEAN_ROW_COUNT={self.clean_rows}")
-        out.append(f"DROPPED_ROW_COUNT={self.dropped_rows}")
-        out.append("=== NUMERIC SUMMARY mean/std/min/max ===")
+        out += self.log_lines()
+        out.append("=== KEPT NUMBERS ===")
         out += [f"{name}: mean={m} stddev={s} min={lo} max={hi}"
                 for name, m, s, lo, hi in self.summary]
         out.append(f"=== CLEANING COMPLETE saved={self.output} ===")
@@ -506,3 +508,17 @@ def estimate_ratings_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     found, report = estimate_ratings(read_movies(spark, tables_dir))
     print(f"HELD_OUT={report.held_out} MODEL_ERROR={report.model_error} MEAN_ERROR={report.mean_error}", flush=True)
     return found
+
+
+def cleaning_run_log_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The log lines of a cleaning run over the stored listings, saved as a text file."""
+    work = fresh_work_dir(spark, "cleaning_run_log")
+    report = run_cleaning(read_movies(spark, tables_dir), f"{work}/cleaned", preview=0)
+    lines = spark.createDataFrame(list(enumerate(report.log_lines(), 1)), "line_no int, line string")
+    lines.coalesce(1).orderBy("line_no").select("line").write.text(resolve_path(f"{work}/log"))
+    return lines
+
+
+def duplicate_listings_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listings under different ids that are the same movie."""
+    return duplicate_listings(read_movies(spark, tables_dir))

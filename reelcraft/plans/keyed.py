@@ -78,3 +78,14 @@ def kv_read_staleness_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per read: the seq it saw, the key's current seq and the writes since."""
     return K.kv_read_staleness(read_table(spark, tables_dir, READS),
                                read_table(spark, tables_dir, WRITES))
+
+
+def kv_value_history_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The history of all values: stored for the writes before the cut-off, with the later
+    ones merged in."""
+    work, writes = fresh_work_dir(spark, "kv_history"), read_table(spark, tables_dir, WRITES)
+    early = F.col("written_at") < utc_instant(UPSERT_CUTOFF)
+    write_state(K.value_history(writes.where(early)), f"{work}/history")
+    merged, _ = K.merge_history(read_state(spark, f"{work}/history"), writes.where(early), writes.where(~early))
+    write_state(merged, f"{work}/history")
+    return read_state(spark, f"{work}/history")

@@ -42,3 +42,14 @@ WITH t AS (SELECT key, max(seq) AS current_seq, count(DISTINCT seq) AS total
 SELECT s.read_id, s.key, s.seen_seq, t.current_seq, coalesce(t.total, 0) - s.n AS writes_since
 FROM s LEFT JOIN t ON s.key = t.key
 """
+
+# Neighbouring writes of equal values are one version of a key.
+KV_VALUE_HISTORY_SQL = """
+WITH d AS (SELECT DISTINCT key, seq, value, written_at FROM kv_writes),
+     s AS (SELECT *, CASE WHEN value = lag(value) OVER k THEN 0 ELSE 1 END AS starts FROM d
+           WINDOW k AS (PARTITION BY key ORDER BY seq)),
+     v AS (SELECT *, sum(starts) OVER (PARTITION BY key ORDER BY seq) AS version FROM s),
+     g AS (SELECT key, CAST(version AS BIGINT) AS version, arg_min(value, seq) AS value, min(seq) AS first_seq,
+                  count(*) AS writes, arg_min(written_at, seq) AS valid_from FROM v GROUP BY key, version)
+SELECT *, lead(valid_from) OVER (PARTITION BY key ORDER BY version) AS valid_to FROM g
+"""

@@ -46,6 +46,11 @@ def log_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return joined_text(read_table(spark, tables_dir, LOG_FILES).select("path", "content"))
 
 
+def log_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(file, modified_at)`` for every stored log file."""
+    return read_table(spark, tables_dir, LOG_FILES).select(F.col("path").alias("file"), "modified_at")
+
+
 def restart_evidence(files: DataFrame) -> DataFrame:
     """Per transcript file: the set/get results, pods, times and the restart section.
 
@@ -119,7 +124,11 @@ def restart_evidence_report_query(spark: SparkSession, tables_dir: str) -> DataF
 
 def cleaning_quality_history_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How each column's missing share changes from one cleaning run to the next."""
-    files = read_table(spark, tables_dir, LOG_FILES).select(F.col("path").alias("file"), "modified_at")
-    reports = L.missing_reports(log_lines(spark, tables_dir)).join(files, "file")
+    reports = L.missing_reports(log_lines(spark, tables_dir)).join(log_times(spark, tables_dir), "file")
     return L.missing_ratio_changes(reports).select(
         "file", "modified_at", "column_name", "missing_count", "missing_ratio", "previous_ratio", "ratio_change")
+
+
+def log_message_patterns_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often each kind of message occurs in all logs, and when it first did."""
+    return L.message_patterns(log_lines(spark, tables_dir), log_times(spark, tables_dir))

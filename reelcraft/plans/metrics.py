@@ -39,3 +39,8 @@ def counter_reset_events_query(spark: SparkSession, tables_dir: str) -> DataFram
 def memory_growth_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Peak and growth per hour of every container's memory."""
     return M.memory_growth(read_table(spark, tables_dir, MEMORY))
+
+
+def replica_history_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every change in the number of running pods of each workload."""
+    return M.replica_history(read_table(spark, tables_dir, MEMORY))

@@ -75,3 +75,18 @@ SELECT namespace, pod, container, image, count(*) AS samples, min(ts) AS first_a
        CASE WHEN count(*) > 1 THEN regr_slope(v, epoch_us(ts) / 3600000000) END AS growth_bytes_per_hour
 FROM s GROUP BY namespace, pod, container, image
 """
+
+# A pod runs from each sample for five minutes; counted at every instant where one may
+# have started or stopped.
+REPLICA_HISTORY_SQL = """
+WITH s AS (SELECT DISTINCT namespace, pod, regexp_replace(pod, '-[^-]*-[^-]*$', '') AS workload, ts
+           FROM container_memory_bytes),
+     t AS (SELECT DISTINCT namespace, workload, ts AS t FROM s
+           UNION SELECT DISTINCT namespace, workload, ts + INTERVAL 5 MINUTE FROM s
+                 WHERE ts + INTERVAL 5 MINUTE <= (SELECT max(ts) FROM s)),
+     c AS (SELECT t.namespace, t.workload, t.t, count(DISTINCT pod) AS pods
+           FROM t LEFT JOIN s ON s.namespace = t.namespace AND s.workload = t.workload
+                             AND s.ts <= t.t AND s.ts > t.t - INTERVAL 5 MINUTE GROUP BY ALL),
+     p AS (SELECT *, coalesce(lag(pods) OVER (PARTITION BY namespace, workload ORDER BY t), 0) AS pods_before FROM c)
+SELECT namespace, workload, t AS changed_at, pods_before, pods FROM p WHERE pods <> pods_before
+"""

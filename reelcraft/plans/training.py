@@ -117,3 +117,8 @@ def train_digit_classifier_query(spark: SparkSession, tables_dir: str) -> DataFr
     finally:
         prepared.unpersist()
     return spark.createDataFrame([result], RESULT_SCHEMA)
+
+
+def suspect_labels_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Images whose label is probably wrong, with the class they look like."""
+    return T.suspect_labels(read_table(spark, tables_dir, IMAGES))
