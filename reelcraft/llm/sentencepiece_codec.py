@@ -25,7 +25,8 @@ from reelcraft.sources.tables import read_table
 
 MARK = "▁"
 _MARKED_WORD = re.compile(f"{MARK}+[^{MARK}]*")
-_TABLE_BYTES = 1 << 25  # the table is started anew once its words and ids exceed this
+_TABLE_BYTES = 1 << 25  # the table is started anew once it takes up more memory than this
+_ENTRY_BYTES = 200  # what Python adds to the bytes of a word and its ids
 
 
 class ChunkEncoder:
@@ -54,7 +55,7 @@ class ChunkEncoder:
         packed = np.fromiter(chain.from_iterable(ids), "<u4").tobytes()
         ends = [4 * end for end in accumulate(map(len, ids))]
         self.table.update(zip(new, (packed[s:e] for s, e in zip([0, *ends], ends))))
-        self.held += sum(map(len, new)) + len(packed)
+        self.held += sum(map(len, new)) + len(packed) + _ENTRY_BYTES * len(new)
         ids_of = self.table.__getitem__
         return [b"".join(map(ids_of, words)) for words in split]
 
@@ -88,9 +89,10 @@ def encode_texts(docs: DataFrame, text_col: str = "text", ids_col: str = "ids",
         begin, end = (np.array([i], "<u4").tobytes()
                       for i in (encoder.model.bos_id(), encoder.model.eos_id()))
         for batch in texts:
-            plain, ids, decoded = batch.fillna("").tolist(), [], []
-            for start in range(0, len(plain), batch_texts):
-                part = [begin + i + end for i in encoder.encode(plain[start:start + batch_texts])]
+            ids, decoded = [], []
+            for start in range(0, len(batch), batch_texts):
+                plain = batch.iloc[start:start + batch_texts].fillna("").tolist()
+                part = [begin + i + end for i in encoder.encode(plain)]
                 ids += part
                 decoded += encoder.decode(part)
             yield pd.DataFrame({"ids": ids, "decoded": decoded})
