@@ -65,10 +65,13 @@ def kv_get_replay(reads: DataFrame, writes: DataFrame,
       hours, one pre-aggregated row each);
     * inside the finest bucket, reads and writes are merged in time order
       (writes first on equal times) and a running max finishes the job.
+
+    Only ``seq`` goes through these steps; the values are looked up by it at the end.
     """
     seen = _replay(reads, writes, levels, key, counts=False)
-    return seen.select("read_id", "key", F.col("_v.value").alias("value"),
-                       F.col("_v.seq").alias("seq"), F.col("_v").isNotNull().alias("found"))
+    values = writes.select("seq", "value").distinct()
+    return (seen.join(values, "seq", "left")
+            .select("read_id", "key", "value", "seq", F.col("seq").isNotNull().alias("found")))
 
 
 def kv_read_staleness(reads: DataFrame, writes: DataFrame,
@@ -86,14 +89,14 @@ def kv_read_staleness(reads: DataFrame, writes: DataFrame,
               .agg(F.max("seq").alias("current_seq"),
                    F.count_distinct("seq").alias("_total")))
     return (seen.join(totals, "key", "left")
-            .select("read_id", "key", F.col("_v.seq").alias("seen_seq"), "current_seq",
+            .select("read_id", "key", F.col("seq").alias("seen_seq"), "current_seq",
                     (F.coalesce(F.col("_total"), F.lit(0)) - F.col("_n"))
                     .alias("writes_since")))
 
 
 def _replay(reads: DataFrame, writes: DataFrame, levels: tuple[int, ...], key: str,
             counts: bool) -> DataFrame:
-    """(read_id, key, _v[, _n]): best write (struct) and, with ``counts``, the
+    """(read_id, key, seq[, _n]): the best write and, with ``counts``, the
     number of distinct writes at or before each read's time."""
     widths = [int(sec) * 1_000_000 for sec in levels]
     if any(a % b for a, b in zip(widths, widths[1:])):
@@ -103,8 +106,7 @@ def _replay(reads: DataFrame, writes: DataFrame, levels: tuple[int, ...], key: s
     def buckets(us: Column) -> list[Column]:
         return [floor_div(us, width).alias(name) for width, name in zip(widths, names)]
 
-    cand = F.struct(F.col("seq"), F.col("value"), F.col("written_at"))
-    w = writes.select(F.col(key).alias("key"), "seq", "value", "written_at",
+    w = writes.select(F.col(key).alias("key"), "seq", "written_at",
                       *buckets(F.unix_micros("written_at")))
     r = reads.select("read_id", F.col(key).alias("key"), "read_at",
                      *buckets(F.unix_micros("read_at")))
@@ -117,7 +119,7 @@ def _replay(reads: DataFrame, writes: DataFrame, levels: tuple[int, ...], key: s
     before = targets
     for i, name in enumerate(names):
         parent = ["key", *names[:i]]
-        aggs = [F.max(cand).alias("_best")]
+        aggs = [F.max("seq").alias("_best")]
         if counts:
             aggs.append(F.count_distinct("seq").alias("_cnt"))
         best = w.groupBy(*parent, name).agg(*aggs)
@@ -144,17 +146,14 @@ def _replay(reads: DataFrame, writes: DataFrame, levels: tuple[int, ...], key: s
 
     # Inside the finest bucket: reads and writes merged in time order; copies
     # of a write sit next to each other and count once.
-    read_struct = w.select(cand).schema[0].dataType
     events = (w.select("key", finest, F.col("written_at").alias("_t"), F.lit(0).alias("_kind"),
-                       F.col("seq").alias("_seq"), F.lit(None).cast("bigint").alias("read_id"),
-                       cand.alias("_c"))
+                       F.col("seq").alias("_seq"), F.lit(None).cast("bigint").alias("read_id"))
               .unionByName(r.select("key", finest, F.col("read_at").alias("_t"),
                                     F.lit(1).alias("_kind"), F.lit(None).cast("bigint")
-                                    .alias("_seq"), "read_id",
-                                    F.lit(None).cast(read_struct).alias("_c"))))
+                                    .alias("_seq"), "read_id")))
     order = Window.partitionBy("key", finest).orderBy("_t", "_kind", "_seq", "read_id")
     running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    inside = events.withColumn("_in", F.max("_c").over(running))
+    inside = events.withColumn("_in", F.max("_seq").over(running))
     if counts:
         first = (F.col("_kind") == 0) & ~F.coalesce(
             (F.lag("_seq").over(order) == F.col("_seq"))
@@ -164,7 +163,7 @@ def _replay(reads: DataFrame, writes: DataFrame, levels: tuple[int, ...], key: s
     inside = inside.filter(F.col("_kind") == 1).select(*keep)
 
     out = inside.join(before, ["key", finest], "left")
-    cols = ["read_id", "key", F.greatest(F.col("_in"), F.col("_before")).alias("_v")]
+    cols = ["read_id", "key", F.greatest(F.col("_in"), F.col("_before")).alias("seq")]
     if counts:
         cols.append((F.col("_in_n") + F.coalesce(F.col("_before_n"), F.lit(0))).alias("_n"))
     return out.select(*cols)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from reelcraft.operators import keyed as K
 from reelcraft.operators.metrics import utc_instant
+from reelcraft.operators.reuse import cache_hits
 from reelcraft.session import fresh_work_dir
 from reelcraft.sources.tables import read_table, table_path
 from reelcraft.sources.versions import read_current as read_state, write_current as write_state
@@ -80,6 +81,11 @@ def kv_read_staleness_query(spark: SparkSession, tables_dir: str) -> DataFrame:
                                read_table(spark, tables_dir, WRITES))
 
 
+def store_cache_sizing_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reads answered from memory if the store kept only its most recently used keys."""
+    return cache_hits(read_table(spark, tables_dir, WRITES), read_table(spark, tables_dir, READS))
+
+
 def kv_value_history_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The history of all values: stored for the writes before the cut-off, with the later
     ones merged in."""
