@@ -100,8 +100,9 @@ def uniform_shuffle(df: DataFrame, shards: int, seed: int = 0, shard_col: str =
             for partition, row in zip(batch["partition"].to_pylist(), batch["sent"].to_pylist()):
                 shard, piece, _ = _deal(np.frombuffer(row, np.int64), pieces, seed, partition)
                 size = np.bincount(shard * np.int64(pieces) + piece, minlength=shards * pieces)
+                used = np.flatnonzero(size)  # never more than the partition has rows
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.arange(len(size))), pa.array(size)], ["cell", "size"])
+                    [pa.array(used), pa.array(size[used])], ["cell", "size"])
 
     cells = spark.createDataFrame(list(enumerate(sent)), "partition int, sent binary")
     size = np.zeros(shards * pieces, np.int64)

@@ -9,8 +9,8 @@ returns one nested row per capture.
 from __future__ import annotations
 
 import gzip
+import io
 from collections.abc import Iterator
-from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,6 +22,7 @@ from reelcraft.sources.tables import read_table
 
 END = "\r\n\r\n"  # closes a record's header block and its body
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+_BATCH_BYTES = 1 << 24  # record bodies that a reading task hands over at a time
 _SALTS = 8  # shares of a payload that very many pages have
 RECORDS = ("id string, type string, concurrent_to string, refers_to string, uri string, "
            "payload_digest string, body binary")
@@ -93,32 +94,49 @@ def write_archives(pages: DataFrame, path: str, min_revisit_bytes: int = 1000,
 
 
 def parse_records(data: bytes) -> Iterator[tuple]:
-    """The records of one archive, plain or gzipped, as values of ``RECORDS``."""
+    """The records of one archive, plain or gzipped, as values of ``RECORDS``.
+
+    A gzipped archive is unpacked one record at a time.
+    """
+    archive = io.BytesIO(data)
     if data[:2] == b"\x1f\x8b":
-        data = gzip.decompress(data)
-    at = 0
-    while at < len(data):
-        end = data.index(END.encode(), at)
-        lines = data[at:end].decode("utf-8", "replace").split("\r\n")
-        headers = {name.lower(): value.strip() for name, _, value in
-                   (line.partition(":") for line in lines[1:])}
-        if not lines[0].startswith("WARC/") or "content-length" not in headers:
+        archive = gzip.GzipFile(fileobj=archive)
+    while first := archive.readline():
+        at, headers = archive.tell() - len(first), {}
+        while (line := archive.readline()).strip():
+            name, _, value = line.decode("utf-8", "replace").partition(":")
+            headers[name.lower()] = value.strip()
+        if not first.startswith(b"WARC/") or "content-length" not in headers:
             raise ValueError(f"no WARC record at byte {at}")
-        start = end + len(END)
-        at = start + int(headers["content-length"]) + len(END)
-        yield *map(headers.get, _FIELDS.values()), data[start:at - len(END)]
+        size = int(headers["content-length"])
+        body = archive.read(size)
+        if len(body) < size:
+            raise ValueError(f"the WARC record at byte {at} is cut off")
+        archive.read(len(END))
+        yield *map(headers.get, _FIELDS.values()), body
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
     """All records of the archives under ``path``; each file is read by one task."""
+    names = [*_FIELDS, "body"]
+
+    def packed(part: list[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays(
+            [pa.array(column, pa.binary() if name == "body" else pa.string())
+             for name, column in zip(names, zip(*part))], names)
+
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for content in batch["content"]:
-                records = parse_records(content.as_py())
-                while part := list(islice(records, 1000)):
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(c, pa.binary() if n == "body" else pa.string())
-                         for n, c in zip([*_FIELDS, "body"], zip(*part))], [*_FIELDS, "body"])
+                part, held = [], 0
+                for record in parse_records(content.as_py()):
+                    part.append(record)
+                    held += len(record[-1])
+                    if held >= _BATCH_BYTES or len(part) == 1000:
+                        yield packed(part)
+                        part, held = [], 0
+                if part:
+                    yield packed(part)
     return spark.read.format("binaryFile").load(path).select("content").mapInArrow(parse, RECORDS)
 
 

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import gzip
 import os
 from collections import Counter
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -16,7 +18,7 @@ from reelcraft.llm.simhash import near_duplicates
 from reelcraft.llm.tables import land
 from reelcraft.llm.toxicity import toxicity_column, toxicity_query, train
 from reelcraft.llm.urls import RULES, UrlRule, judge_pages
-from reelcraft.llm.warc import assemble_captures, read_records, write_archives
+from reelcraft.llm.warc import assemble_captures, parse_records, read_records, write_archives
 
 
 def test_shuffle_keeps_rows_and_sizes(odd_docs, no_docs, spark, tmp_path):
@@ -65,6 +67,24 @@ def test_archives_round_trip(stored, spark, scratch):
     assert held["6"] == held[None] == ("response", b"", None)
 
 
+def test_archives_of_repeated_rows_and_of_none(stored, spark, scratch):
+    kind = "page_id long, url string, html string"
+    write_archives(stored([(1, "http://a/", "x" * 1000)] * 2 + [(0, "http://a/", "x" * 1000)], kind), f"{scratch}/three")
+    captures = assemble_captures(read_records(spark, f"{scratch}/three")).collect()
+    assert sorted(c.response.type for c in captures) == ["response", "response", "revisit"]
+    write_archives(stored([], kind), f"{scratch}/none")
+    assert assemble_captures(read_records(spark, f"{scratch}/none")).count() == 0
+
+
+def test_archives_are_read_record_by_record():
+    record = b"WARC/1.1\r\nWARC-Type: response\r\nContent-Length: 5\r\n\r\n\r\n\r\na\r\n\r\n"
+    for archive in (record * 2 + record[:-6], gzip.compress(record * 2) + gzip.compress(record[:-6])):
+        records = parse_records(archive)
+        assert [next(records)[-1] for _ in range(2)] == [b"\r\n\r\na"] * 2
+        with pytest.raises(ValueError, match="cut off"):
+            next(records)
+
+
 def test_url_verdicts(stored):
     link = '<a href="https://{}/x">'.format
     pages = stored([
