@@ -80,6 +80,11 @@ def _round_ratio(numerator: str, denominator: str, digits: int = 3) -> Column:
                    f"div (2 * CAST({denominator} AS DECIMAL(38,0)))") / scale)
 
 
+def _once(requests: DataFrame, id_col: str, *columns: str) -> DataFrame:
+    """The columns of every request. Copies of a request are equal and count once."""
+    return requests.select(id_col, *columns).distinct()
+
+
 def request_summary(requests: DataFrame, by: str | Sequence[str] = "url",
                     id_col: str = "request_id") -> DataFrame:
     """Per group: requests, successes, failures, elapsed, throughput, latency, first error.
@@ -87,10 +92,11 @@ def request_summary(requests: DataFrame, by: str | Sequence[str] = "url",
     Re-shipped copies (equal ``request_id``) count once. Completion is
     ``started_at + latency_us``; elapsed is last completion minus first start.
     Rates and latencies are rounded to 3 decimals, half away from zero, from
-    exact integer-microsecond arithmetic.
+    exact integer-microsecond arithmetic. Error texts are taken from the failed
+    requests alone, so that all others pass as a few numbers.
     """
     keys = [by] if isinstance(by, str) else list(by)
-    distinct = requests.dropDuplicates([id_col])
+    distinct = _once(requests, id_col, *keys, "started_at", "latency_us", "status")
     start_us = F.unix_micros(F.col("started_at"))
     end_us = start_us + F.col("latency_us")
     failed = ~F.coalesce(F.col("status") == 200, F.lit(False))
@@ -100,9 +106,11 @@ def request_summary(requests: DataFrame, by: str | Sequence[str] = "url",
         F.min(start_us).alias("_first_start"),
         F.max(end_us).alias("_last_end"),
         F.sum(F.col("latency_us").cast("decimal(38,0)")).alias("_lat_sum"),
-        F.max("latency_us").alias("_lat_max"),
-        F.min(F.when(failed, F.struct(end_us.alias("c"), F.col(id_col).alias("i"),
-                                      F.col("detail").alias("d")))).alias("_err")))
+        F.max("latency_us").alias("_lat_max")))
+    errors = (requests.filter(failed).groupBy(*(F.col(k).alias(f"_{k}") for k in keys))
+              .agg(F.min(F.struct(end_us.alias("c"), F.col(id_col).alias("i"),
+                                  F.col("detail").alias("d"))).alias("_err")))
+    agg = agg.join(errors, [agg[k].eqNullSafe(errors[f"_{k}"]) for k in keys], "left")
     return (agg.withColumn("_elapsed_us", F.col("_last_end") - F.col("_first_start"))
             .withColumn("_rps_num", F.col("requests") * F.lit(1_000_000))
             .select(*keys, "requests", "successes",
@@ -124,7 +132,7 @@ def latency_percentiles(requests: DataFrame, by: str = "url",
     every task and merged rather than sorted in one place.
     """
     names = [f"p{round(q * 100)}_ms" for q in quantiles]
-    distinct = requests.dropDuplicates([id_col])
+    distinct = _once(requests, id_col, by, "latency_us")
     q = F.percentile_approx(F.col("latency_us") / 1000.0, list(quantiles), accuracy)
     return (distinct.groupBy(by)
             .agg(F.count(F.lit(1)).alias("requests"), q.alias("_q"))
@@ -135,9 +143,9 @@ def request_error_breakdown(requests: DataFrame, id_col: str = "request_id") ->
     """Failed requests per load-test run, url and status (``transport`` when the
     request got no status): count, first and last completion and the detail of
     the earliest failure (ties by smallest id). Copies count once."""
-    distinct = requests.dropDuplicates([id_col])
     end_us = F.unix_micros(F.col("started_at")) + F.col("latency_us")
-    failed = distinct.filter(~F.coalesce(F.col("status") == 200, F.lit(False)))
+    failed = (requests.filter(~F.coalesce(F.col("status") == 200, F.lit(False)))
+              .dropDuplicates([id_col]))
     status = F.coalesce(F.col("status").cast("string"), F.lit("transport"))
     return (failed.groupBy("load_run", "url", status.alias("status"))
             .agg(F.count(F.lit(1)).alias("failures"),
@@ -159,7 +167,7 @@ def latency_histogram(requests: DataFrame, bands_ms: Sequence[int] = LATENCY_BAN
     apart. A band holds latencies from the previous bound (inclusive) to
     ``upper_ms`` (exclusive); the last band, with a null ``upper_ms``,
     everything slower. Copies count once; empty bands are absent."""
-    distinct = requests.dropDuplicates([id_col])
+    distinct = _once(requests, id_col, "load_run", "url", "latency_us", "status")
     ms = F.col("latency_us") / 1000.0
     upper = F.lit(None).cast("int")
     for bound in reversed(bands_ms):

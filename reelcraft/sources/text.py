@@ -20,18 +20,35 @@ from reelcraft.session import resolve_path
 LINE_BREAK_PATTERN = "\r\n|\r|\n"
 
 
+# One half of a surrogate pair without the other, in hex with a space after each code unit,
+# and U+FFFD written the same way.
+LONE_SURROGATES = {
+    "UTF-16LE": ("[0-9A-F]{2}D[89AB] (?![0-9A-F]{2}D[C-F])|(?<!D[89AB] )[0-9A-F]{2}D[C-F] ", "FDFF "),
+    "UTF-16BE": ("D[89AB][0-9A-F]{2} (?!D[C-F])|(?<!D[89AB][0-9A-F]{2} )D[C-F][0-9A-F]{2} ", "FFFD "),
+}
+
+
+def _decode_utf16(content: Column, charset: str) -> Column:
+    """Decode whole UTF-16 code units; lone surrogates, which Spark rejects, become U+FFFD."""
+    lone, replacement = LONE_SURROGATES[charset]
+    units = F.regexp_replace(F.hex(content), "(.{4})", "$1 ")
+    mended = F.regexp_replace(units, lone, replacement)
+    return F.decode(F.unhex(F.replace(mended, F.lit(" "), F.lit(""))), charset)
+
+
 def decode_text(content: Column) -> Column:
     """Decode file bytes to text, honouring and removing a byte-order mark.
 
-    Invalid UTF-8 sequences become U+FFFD rather than failing the job, and a
-    UTF-16 file cut off in the middle of a code unit loses that odd byte.
+    Invalid UTF-8 sequences and lone UTF-16 surrogates become U+FFFD rather than
+    failing the job, and a UTF-16 file cut off in the middle of a code unit loses
+    that odd byte.
     """
     head = F.hex(F.substring(content, 1, 3))
     units = F.floor((F.length(content) - 2) / 2) * 2
     after2 = F.substring(content, F.lit(3), units.cast("int"))
     after3 = F.substring(content, 4, 2147483647)
-    return (F.when(head.startswith("FFFE"), F.decode(after2, "UTF-16LE"))
-            .when(head.startswith("FEFF"), F.decode(after2, "UTF-16BE"))
+    return (F.when(head.startswith("FFFE"), _decode_utf16(after2, "UTF-16LE"))
+            .when(head.startswith("FEFF"), _decode_utf16(after2, "UTF-16BE"))
             .when(head == "EFBBBF", F.make_valid_utf8(after3.cast("string")))
             .otherwise(F.make_valid_utf8(content.cast("string"))))
 
