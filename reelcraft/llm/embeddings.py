@@ -4,6 +4,9 @@ The vectors are turned so that their coordinates come in order of variance. Two
 tiles are compared on the leading coordinates first: what the others could still
 add to a product is at most the product of the two remainders' lengths. Rows and
 columns that cannot reach the threshold drop out, and most tiles end there.
+Tiles lie in cells, which the leading coordinates are split into. The same bound
+holds between a vector and the ranges of a whole cell, so a vector is only sent
+to the tiles of cells that may hold a partner.
 Every pair of tiles is one group of bounded size, and only link counts and the
 links of a spanning star leave it, however many pairs it holds.
 """
@@ -22,6 +25,7 @@ from reelcraft.llm.tables import land
 from reelcraft.sources.tables import read_table
 
 TILE_ROWS = 8192  # vectors of a tile, on average
+MAX_SPLITS = 12  # leading coordinates that are split, which makes at most 4,096 cells
 _BLOCK = 1024  # rows and columns of a tile that are multiplied at a time
 
 
@@ -73,6 +77,48 @@ def linked_pairs(a: np.ndarray, b: np.ndarray, threshold: float) -> tuple[np.nda
     return rows, cols, near
 
 
+def cells_in_reach(points: np.ndarray, low: np.ndarray, high: np.ndarray,
+                   threshold: float) -> Iterator[np.ndarray]:
+    """For each point the numbers of the cells that may hold a vector linked to it.
+
+    A point is a unit vector's leading coordinates and the length of the rest; row
+    ``i`` of ``low`` and ``high`` has the ranges of these over all vectors of cell
+    ``i``. Unit vectors of cosine ``c`` are the square root of ``2 - 2c`` apart.
+    """
+    for start in range(0, len(points), 256):
+        part = points[start:start + 256]
+        apart = np.zeros((len(part), len(low)))
+        for at, least, most in zip(part.T[:, :, None], low.T, high.T):
+            apart += np.maximum(np.maximum(least - at, at - most), 0) ** 2
+        yield from map(np.flatnonzero, apart <= 2 - 2 * threshold + 1e-9)
+
+
+def _in_cells(placed: DataFrame, splits: int, tile_rows: int
+              ) -> tuple[DataFrame, DataFrame, np.ndarray, np.ndarray]:
+    """``placed`` with each vector's ``cell``, the cells' tiles, and their least and greatest leads.
+
+    The first ``splits`` coordinates are split at their medians. A cell has as many
+    tiles as its vectors fill, numbered from ``first``.
+    """
+    lead = [F.col("lead")[i] for i in range(splits + 1)]
+    medians = placed.agg(F.lit(0), *(F.percentile_approx(x, 0.5) for x in lead[:splits])).first()[1:]
+    side = [F.when(x > median, 1 << i).otherwise(0) for i, (x, median) in enumerate(zip(lead, medians))]
+    placed = placed.withColumn("cell", sum(side, F.lit(0)))
+    # At most 2 ** MAX_SPLITS rows, however many vectors there are.
+    found = placed.groupBy("cell").agg(F.count("*"), F.array(*map(F.min, lead)),
+                                       F.array(*map(F.max, lead))).collect()
+    found = {row[0]: row[1:] for row in found}
+    rows, first = [], 0
+    low, high = np.full((2, 1 << splits, splits + 1), np.inf)  # nothing reaches an empty cell
+    for cell, (count, least, most) in sorted(found.items()):
+        tiles = -(-count // tile_rows)
+        rows.append((cell, first, tiles))
+        first += tiles
+        low[cell], high[cell] = least, most
+    cells = placed.sparkSession.createDataFrame(rows, "cell int, first long, tiles long")
+    return placed, cells, low, high
+
+
 def _stars(near: np.ndarray, rows: np.ndarray, cols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each row and column node the smallest node it reaches through ``near``."""
     high = np.iinfo(np.int64).max
@@ -129,22 +175,38 @@ def similar_vectors(vectors: DataFrame, threshold: float = 0.95, id_col: str = "
     width, tiles = (longest or 8) // 8, max(1, -(-count // tile_rows))
     axes = principal_axes(distinct, width)
 
-    @F.pandas_udf("binary")
-    def turned(batch: pd.Series) -> pd.Series:
-        return pd.Series([row.tobytes() for row in _matrix(batch, width) @ axes], dtype=object)
+    splits = min(MAX_SPLITS, width, (tiles - 1).bit_length())
+
+    @F.pandas_udf("turned binary, lead array<double>")
+    def turn(batch: pd.Series) -> pd.DataFrame:
+        matrix = _matrix(batch, width) @ axes
+        lead = np.c_[matrix[:, :splits], np.linalg.norm(matrix[:, splits:], axis=1)]
+        return pd.DataFrame({"turned": [row.tobytes() for row in matrix], "lead": list(lead)})
+
+    placed = land(distinct.select("node", "copies", turn("unit").alias("at"))
+                  .select("node", "copies", "at.*"), "turned-vectors")
+    placed, cells, low, high = _in_cells(placed, splits, tile_rows)
+
+    @F.pandas_udf("array<int>")
+    def in_reach(leads: pd.Series) -> pd.Series:
+        points = np.array(leads.tolist()).reshape(-1, splits + 1)
+        return pd.Series(list(cells_in_reach(points, low, high, threshold)), dtype=object)
 
     def compare(pair: pd.DataFrame) -> pd.DataFrame:
-        low, high = pair["low"].iloc[0], pair["high"].iloc[0]
-        a, b = pair[pair["tile"] == low], pair[pair["tile"] == high]
-        found = list(_compare(a, b, width, threshold, low == high))
+        one, other = pair["one"].iloc[0], pair["other"].iloc[0]
+        a, b = pair[pair["tile"] == one], pair[pair["tile"] == other]
+        found = list(_compare(a, b, width, threshold, one == other)) if len(a) and len(b) else []
         return pd.concat(found) if found else pd.DataFrame({"node": [], "links": [], "hub": []})
 
-    tile, other = F.pmod(F.xxhash64("node"), F.lit(tiles)).cast("int"), F.col("other")
-    pairs = (distinct.select("node", "copies", turned("unit").alias("turned"), tile.alias("tile"))
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(tiles - 1))))
-             .select("node", "copies", "turned", "tile", F.least("tile", other).alias("low"),
-                     F.greatest("tile", other).alias("high")))
-    found = land(pairs.groupBy("low", "high").applyInPandas(
+    tile, last = F.pmod(F.xxhash64("node"), F.col("tiles")), F.col("first") + F.col("tiles") - 1
+    pairs = (placed.join(F.broadcast(cells), "cell")
+             .select("node", "copies", "turned", (F.col("first") + tile).alias("tile"),
+                     F.explode(in_reach("lead")).alias("cell"))
+             .join(F.broadcast(cells), "cell")
+             .withColumn("partner", F.explode(F.sequence("first", last)))
+             .select("node", "copies", "turned", "tile", F.least("tile", "partner").alias("one"),
+                     F.greatest("tile", "partner").alias("other")))
+    found = land(pairs.groupBy("one", "other").applyInPandas(
         compare, "node long, links long, hub long"), "vector-links")
 
     counts = found.groupBy("node").agg(F.sum("links").alias("links"))

@@ -8,7 +8,7 @@ import numpy as np
 
 from reelcraft.llm.contamination import benchmark_hits, proximity_hits
 from reelcraft.llm.components import connected_components
-from reelcraft.llm.embeddings import similar_vectors
+from reelcraft.llm.embeddings import cells_in_reach, similar_vectors
 from reelcraft.llm.simhash import fingerprint, fingerprint_links, near_duplicates
 
 
@@ -68,12 +68,28 @@ def test_similar_vectors_match_brute_force(stored):
     want = {i: (int(near[i].sum()), int(ids[i])) for i in range(len(near))} | {
         900 + i: (0, 900 + i) for i in range(len(odd))}
     table = stored(rows, "vec_id long, embedding array<double>, n_links string")
-    for tile_rows in (40, 8192):  # several tiles, and one
+    for tile_rows in (8, 40, 8192):  # many tiles, several, and one
         found = similar_vectors(table, tile_rows=tile_rows).collect()
         assert {r.vec_id: (r.n_links, r.component_id) for r in found} == want
     assert similar_vectors(table.limit(0)).count() == 0
 
 
+def test_cells_of_linked_vectors_are_in_reach():
+    rng = np.random.default_rng(8)
+    vectors = np.repeat(rng.normal(size=(40, 6)), 10, axis=0) + rng.normal(scale=.1, size=(400, 6))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    lead = np.c_[vectors[:, :4], np.linalg.norm(vectors[:, 4:], axis=1)]
+    cell = ((lead[:, :4] > 0) << np.arange(4)).sum(axis=1)
+    low, high = np.full((2, 17, 5), np.inf)  # the last cell is empty
+    for i in set(cell.tolist()):
+        low[i], high[i] = lead[cell == i].min(axis=0), lead[cell == i].max(axis=0)
+    reached = [set(found.tolist()) for found in cells_in_reach(lead, low, high, 0.95)]
+    for found, near in zip(reached, vectors @ vectors.T >= 0.95):
+        assert set(cell[near].tolist()) <= found
+        assert 16 not in found
+    assert sum(map(len, reached)) < 400 * 8
+
+
 def test_benchmark_passages(spark, stored, odd_docs, no_docs):
     passage = [f"w{i}" for i in range(14)]
     benchmark = spark.createDataFrame(
