@@ -72,83 +72,87 @@ def _rarest_postings(keyed: DataFrame, benchmark: DataFrame, key: list[str], tex
     return phrases, index.join(land(anchors, "rarest-terms"), "term")
 
 
-def benchmark_hits(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
-                   text_col: str = "text", window_words: int = 10) -> DataFrame:
-    """``docs`` with its benchmark matches; one row per row of ``docs``.
-
-    Added columns: ``n_words``; ``hits``, the 0-based positions of all words that
-    stand inside an occurrence of a window; and ``hit_items``, the sorted ids (as
-    strings) of the items those windows come from. Both lists are empty for clean
-    and for null texts. Columns of ``docs`` with these names are replaced. An
-    empty benchmark matches nothing.
-    """
-    added = ("n_words", "hits", "hit_items")
-    docs = docs.select(*(F.col(f"`{c}`") for c in docs.columns if c not in added))
-    key = ["_id", "_text_hash"]
-    keyed = docs.withColumns({"_id": F.col(id_col), "_text_hash": F.xxhash64(text_col)})
-    phrases, postings = _rarest_postings(keyed, benchmark, key, text_col, window_words)
+def _exact_places(phrases: DataFrame, postings: DataFrame, key: list[str]) -> DataFrame:
+    """``(*key, exact)``: places on which the lists of a window's two rarest terms agree."""
     starts = (postings
               .groupBy(*key, (F.col("position") - F.col("offset")).alias("start"), "window", "length")
               .agg(F.min("offset").alias("one"), F.max("offset").alias("other"))
               .where(_BOTH_TERMS))
-    places = land(starts.join(phrases.select("window", "items"), "window").groupBy(*key).agg(
-        F.collect_list(F.struct("start", "length", "window", "items")).alias("_places")), "places")
+    return starts.join(phrases.select("window", "items"), "window").select(
+        *key, F.struct("start", "length", "window", "items").alias("exact"))
 
-    def stands(place: Column) -> Column:
-        text = F.slice("_words", F.greatest(place["start"], F.lit(0)) + 1, place["length"])
-        return (place["start"] >= 0) & (_phrase_id(text) == place["window"])
 
-    def covered(place: Column) -> Column:
-        return F.sequence(place["start"], place["start"] + place["length"] - 1)
+def _near_places(phrases: DataFrame, postings: DataFrame, key: list[str],
+                 spare_words: int) -> DataFrame:
+    """``(*key, near)``: regions in which both of a window's two rarest terms stand.
 
-    # Texts are exchanged once whatever the number of matches; their words are not.
-    same = [keyed[k].eqNullSafe(places[k]) for k in key]
-    return (keyed.join(places.hint("merge"), same, "left")
-            .withColumn("_words", words(keyed[text_col]))
-            .select(*(docs[f"`{c}`"] for c in docs.columns), F.size("_words").alias("n_words"),
-                    F.filter("_places", stands).alias("_found"))
-            .withColumn("hits", _gathered(F.transform("_found", covered), "int"))
-            .withColumn("hit_items", _gathered(F.col("_found.items"), "string"))
-            .drop("_found"))
+    Region r holds two stretches, r - 1 and r; words less than a stretch apart
+    share a region.
+    """
+    number = F.floor(F.col("position") / (F.col("length") + spare_words)).cast("int")
+    regions = (postings.withColumn("region", F.explode(F.array(number, number + 1)))
+               .groupBy(*key, "window", "length", "region")
+               .agg(F.min("offset").alias("one"), F.max("offset").alias("other"))
+               .where(_BOTH_TERMS))
+    return regions.join(phrases.select("window", "terms", "items"), "window").select(
+        *key, F.struct("region", "length", "terms", "items").alias("near"))
 
 
-def proximity_hits(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
+def _stands(place: Column) -> Column:
+    """Whether the window itself stands at the place."""
+    text = F.slice("_words", F.greatest(place["start"], F.lit(0)) + 1, place["length"])
+    return (place["start"] >= 0) & (_phrase_id(text) == place["window"])
+
+
+def _held(place: Column, spare_words: int) -> Column:
+    """Whether some stretch of the region holds all terms of the window."""
+    size = place["length"] + spare_words
+    starts = F.sequence(F.greatest((place["region"] - 2) * size + 1, F.lit(0)),
+                        F.least((place["region"] + 1) * size, F.size("_words")) - 1)
+    return F.exists(starts, lambda start: F.size(F.array_except(
+        place["terms"], F.slice("_words", start + 1, size))) == 0)
+
+
+def benchmark_hits(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
                    text_col: str = "text", window_words: int = 10,
-                   spare_words: int = 5) -> DataFrame:
-    """``docs`` with the benchmark items that they hold loosely; one row per row of ``docs``.
+                   spare_words: int | None = None) -> DataFrame:
+    """``docs`` with its benchmark matches; one row per row of ``docs``.
 
-    An item is held if all words of one of its windows stand, in any order, within
-    a stretch of the window's length and ``spare_words`` more. ``near_items`` lists
-    the items' ids as sorted strings; it is empty for clean and for null texts and
-    replaces a column of that name.
+    Added columns: ``n_words``; ``hits``, the 0-based positions of all words that
+    stand inside an occurrence of a window; and ``hit_items``, the sorted ids (as
+    strings) of the items those windows come from. With ``spare_words`` there is
+    also ``near_items``, the sorted ids of the items that the text holds at least
+    loosely: all words of one of their windows stand, in any order, within a
+    stretch of the window's length and ``spare_words`` more. All lists are empty
+    for clean and for null texts. Columns of ``docs`` with these names are
+    replaced. An empty benchmark matches nothing.
     """
-    docs = docs.select(*(F.col(f"`{c}`") for c in docs.columns if c != "near_items"))
+    added = ["n_words", "hits", "hit_items"] + ["near_items"] * (spare_words is not None)
+    docs = docs.select(*(F.col(f"`{c}`") for c in docs.columns if c not in added))
     key = ["_id", "_text_hash"]
     keyed = docs.withColumns({"_id": F.col(id_col), "_text_hash": F.xxhash64(text_col)})
     phrases, postings = _rarest_postings(keyed, benchmark, key, text_col, window_words)
-    # Region r holds two stretches, r - 1 and r; words less than a stretch apart share a region.
-    stretch = F.col("length") + spare_words
-    number = F.floor(F.col("position") / stretch).cast("int")
-    regions = (postings.withColumn("region", F.explode(F.array(number, number + 1)))
-               .groupBy(*key, "window", "length", "region")
-               .agg(F.min("offset").alias("one"), F.max("offset").alias("other"))
-               .where(_BOTH_TERMS))
-    places = land(regions.join(phrases.select("window", "terms", "items"), "window").groupBy(*key).agg(
-        F.collect_list(F.struct("region", "length", "terms", "items")).alias("_places")), "regions")
+    places, lists = _exact_places(phrases, postings, key), {"exact": _stands}
+    if spare_words is not None:
+        places = places.unionByName(_near_places(phrases, postings, key, spare_words),
+                                    allowMissingColumns=True)
+        lists["near"] = lambda place: _held(place, spare_words)
+    places = land(places.groupBy(*key).agg(*(F.collect_list(c).alias(f"_{c}") for c in lists)), "places")
 
-    def held(place: Column) -> Column:
-        size = place["length"] + spare_words
-        starts = F.sequence(F.greatest((place["region"] - 2) * size + 1, F.lit(0)),
-                            F.least((place["region"] + 1) * size, F.size("_words")) - 1)
-        return F.exists(starts, lambda start: F.size(F.array_except(
-            place["terms"], F.slice("_words", start + 1, size))) == 0)
+    def covered(place: Column) -> Column:
+        return F.sequence(place["start"], place["start"] + place["length"] - 1)
 
+    # Texts are exchanged once whatever the number of matches; their words are not.
     same = [keyed[k].eqNullSafe(places[k]) for k in key]
-    return (keyed.join(places.hint("merge"), same, "left")
-            .withColumn("_words", words(keyed[text_col]))
-            .select(*(docs[f"`{c}`"] for c in docs.columns), F.filter("_places", held).alias("_found"))
-            .withColumn("near_items", _gathered(F.col("_found.items"), "string"))
-            .drop("_found"))
+    found = (keyed.join(places.hint("merge"), same, "left")
+             .withColumn("_words", words(keyed[text_col]))
+             .select(*(docs[f"`{c}`"] for c in docs.columns), F.size("_words").alias("n_words"),
+                     *(F.filter(f"_{c}", test).alias(f"_{c}") for c, test in lists.items()))
+             .withColumn("hits", _gathered(F.transform("_exact", covered), "int"))
+             .withColumn("hit_items", _gathered(F.col("_exact.items"), "string")))
+    if spare_words is not None:
+        found = found.withColumn("near_items", _gathered(F.col("_near.items"), "string"))
+    return found.drop("_exact", "_near")
 
 
 def _gathered(lists: Column, kind: str) -> Column:
@@ -158,11 +162,15 @@ def _gathered(lists: Column, kind: str) -> Column:
 
 
 def contamination_query(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Per document: how many words benchmark windows cover, and from which items."""
+    """Per document: how many words benchmark windows cover, and from which items.
+
+    ``near_items`` also names the items that a document holds in another order or
+    with up to five words in between.
+    """
     docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
-    found = benchmark_hits(docs, read_table(spark, sf_dir, "benchmark"))
+    found = benchmark_hits(docs, read_table(spark, sf_dir, "benchmark"), spare_words=5)
     return found.select(
         "doc_id", F.col("n_words").cast("long").alias("n_words"),
         F.size("hits").cast("long").alias("n_hit"), F.size("hit_items").cast("long").alias("n_items"),
         F.sha2(F.concat_ws(",", "hit_items").cast("binary"), 256).alias("items_sha256"),
-        (F.size("hits") > 0).alias("contaminated"))
+        (F.size("hits") > 0).alias("contaminated"), "near_items")

@@ -6,7 +6,7 @@ import random
 
 import numpy as np
 
-from reelcraft.llm.contamination import benchmark_hits, proximity_hits
+from reelcraft.llm.contamination import benchmark_hits
 from reelcraft.llm.components import connected_components
 from reelcraft.llm.embeddings import cells_in_reach, similar_vectors
 from reelcraft.llm.simhash import fingerprint, fingerprint_links, near_duplicates
@@ -113,7 +113,7 @@ def test_passage_in_a_repeated_row(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     benchmark = spark.createDataFrame([("q", "a b c")], "item_id string, text string")
     assert [len(r.hits) for r in benchmark_hits(docs, benchmark).collect()] == [3] * 4
-    assert [r.near_items for r in proximity_hits(docs, benchmark).collect()] == [["q"]] * 4
+    assert [r.near_items for r in benchmark_hits(docs, benchmark, spare_words=5).collect()] == [["q"]] * 4
 
 
 def test_proximity_matches_equal_brute_force(spark, odd_docs, no_docs):
@@ -129,9 +129,9 @@ def test_proximity_matches_equal_brute_force(spark, odd_docs, no_docs):
         windows = [set(item[i:i + size]) for i in range(len(item) - size + 1)]
         return any(w <= set(text[s:s + size + 2]) for w in windows for s in range(len(text)))
 
-    found = proximity_hits(docs, benchmark, window_words=5, spare_words=2).collect()
+    found = benchmark_hits(docs, benchmark, window_words=5, spare_words=2).collect()
     assert {r.doc_id: r.near_items for r in found} == {
         n: [str(i) for i, item in enumerate(items) if held(text, item)] for n, text in enumerate(texts)}
     assert any(0 < len(r.near_items) < 7 for r in found)
-    assert proximity_hits(odd_docs, benchmark).count() == odd_docs.count()
-    assert proximity_hits(no_docs, benchmark).count() == 0
+    assert benchmark_hits(odd_docs, benchmark, spare_words=5).count() == odd_docs.count()
+    assert benchmark_hits(no_docs, benchmark, spare_words=5).count() == 0
