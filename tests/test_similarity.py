@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from reelcraft.operators.groups import name_groups
-from reelcraft.operators.similarity import similar_texts
+from reelcraft.operators.similarity import pack_terms, similar_texts, unpack_terms
 
 SCHEMA = "movie_id long, summary string"
 
@@ -59,6 +59,18 @@ def test_similar_texts_against_all_pairs(spark, block_texts):
     _check(found, texts, 0.9 if block_texts == 500 else 0.8)
 
 
+def test_terms_pack_into_few_bytes():
+    draw = np.random.default_rng(4)
+    held = draw.integers(1, 60_000, 20_000)
+    for size in (1, 130, 3000):
+        numbers = np.sort(draw.choice(np.unique(held << 32 | np.arange(20_000) % 3), size, replace=False))
+        counts = draw.integers(1, 4, size)
+        packed = pack_terms(numbers, counts)
+        assert len(packed) < 40 + 3 * size  # a number and a weight as they are take 16 bytes
+        for found, given in zip(unpack_terms(packed), (numbers, counts)):
+            assert found.tolist() == given.tolist()
+
+
 def test_similar_texts_of_few_or_no_rows(spark):
     for rows in ([], [(1, "ab")], [(1, "ab"), (2, "ab")]):  # terms that all texts hold say nothing
         assert similar_texts(spark.createDataFrame(rows, SCHEMA), "movie_id", "summary").count() == 0
